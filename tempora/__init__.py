@@ -9,3 +9,10 @@ calendar grid.
 """
 
 __version__ = "0.1.0"
+
+# Ship the package's functions to Python workers by value, so executors do
+# not need it installed (UDFs and kernels reference library helpers).
+from pyspark import cloudpickle as _cloudpickle
+import sys as _sys
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
