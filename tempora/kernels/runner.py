@@ -25,10 +25,26 @@ def ship_package() -> None:
         _registered = True
 
 
+def kernel_partitions(df: DataFrame) -> int:
+    """Partition count for CPU-heavy kernel stages: at least twice the cluster's cores.
+
+    Kernel inputs are small in bytes but costly per row, so the count is
+    set explicitly; adaptive execution would otherwise merge them into a
+    few tasks by size.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism * 2, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+
+
 def per_series(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Group by ``keys`` and run ``fn`` on each group's rows (one bounded series)."""
+    """Group by ``keys`` and run ``fn`` on each group's rows (one bounded series).
+
+    The explicit hash repartition on ``keys`` satisfies the grouping, so it
+    adds no second shuffle.
+    """
     ship_package()
-    return df.groupBy(*keys).applyInPandas(fn, schema=schema)
+    return df.repartition(kernel_partitions(df), *keys).groupBy(*keys).applyInPandas(fn, schema=schema)
 
 
 def per_row(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
