@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tempora.functions import distributions as D
 from tempora.kernels import filters, regression as R, smoothing as SM
 from tempora.kernels.runner import per_series
+from tempora.session import new_run_dir
 from tempora.sources.monthly import monthly_means, read_monthly_grid, read_readings
 
 S = "series_name"
@@ -117,8 +118,14 @@ def holt_winters_fixed(spark: SparkSession, base: str, alpha: float = 0.7, beta:
                       "series_name string, month date, y double, fitted double, level double, trend double, season double")
 
 
-def holt_winters_holdout_forecast(spark: SparkSession, base: str, holdout: int = 36) -> DataFrame:
-    """Additive Holt-Winters fitted on all but the last ``holdout`` months and scored on them."""
+def holt_winters_holdout_forecast(spark: SparkSession, base: str, holdout: int = 36, out_path: str | None = None) -> DataFrame:
+    """Additive Holt-Winters fitted on all but the last ``holdout`` months and scored on them.
+
+    Also writes the forecast of the model refitted on every month under ``out_path``.
+    """
+    grid = read_monthly_grid(spark, base)
+    path = out_path or new_run_dir(spark, "holt_winters_holdout_forecast")
+    holt_winters_refit_forecast(grid, holdout).write.mode("overwrite").parquet(f"{path}/forecast")
 
     def kernel(pdf):
         name, months, y = _series(pdf)
@@ -131,7 +138,7 @@ def holt_winters_holdout_forecast(spark: SparkSession, base: str, holdout: int =
         return pd.DataFrame({S: [name], "train_n": [len(train)], "mae": [float(np.mean(np.abs(e)))], "mse": [mse],
                              "rmse": [math.sqrt(mse)]})
 
-    return per_series(read_monthly_grid(spark, base), [S], kernel,
+    return per_series(grid, [S], kernel,
                       "series_name string, train_n int, mae double, mse double, rmse double")
 
 
