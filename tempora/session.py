@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,23 +34,18 @@ def local_session(
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system; the library never falls
-    back to a machine-local folder.  Tests set the option themselves.
+    On a cluster this must be a shared file system, and the library refuses to
+    run without it.  A single-process session has no other machine to share
+    with, so it gets a temporary folder of its own.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into ``spark.checkpoint.dir``."""
-    root = scratch_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
