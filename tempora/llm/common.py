@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +37,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(T.StructType.fromDDL(ddl))
+
+
+class WordTable:
+    """Numbers that describe words, worked out once per distinct word while it is remembered."""
+
+    def __init__(self, describe: Callable[[str], Sequence], width: int, dtype: type, remembered: int = 400_000):
+        self.describe, self.remembered = describe, remembered
+        self.rows: dict[str, int] = {}
+        self.values = np.zeros((4096, width), dtype)
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """One row of numbers for each word."""
+        new = [word for word in set(words) if word not in self.rows]
+        if len(self.rows) + len(new) > self.remembered:
+            self.rows.clear()
+            new = list(set(words))
+        if (size := len(self.rows) + len(new)) > len(self.values):
+            grown = np.zeros((2 * size, self.values.shape[1]), self.values.dtype)
+            grown[:len(self.values)] = self.values
+            self.values = grown
+        for word in new:
+            self.values[len(self.rows)] = self.describe(word)
+            self.rows[word] = len(self.rows)
+        return self.values[list(map(self.rows.__getitem__, words))]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.llm.common import arrow_schema
+from tempora.llm.common import WordTable, arrow_schema
 from tempora.llm.tokenizers import default_path
 from tempora.session import table_path
 
@@ -24,8 +24,6 @@ LETTERS = re.compile(r"[^\W\d_]+")
 PREDICTION = "lang_pred string, score double"
 #: Longest piece that is tried, and the probability of a character outside the vocabulary.
 LONGEST, UNSEEN = 12, 1e-7
-#: Distinct words that a worker remembers.
-REMEMBERED = 400_000
 
 
 class LanguageModel:
@@ -133,28 +131,17 @@ class TextScorer:
     """Scores texts with a model, remembering the log-probabilities of the words it has seen."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
-        self.rows: dict[str, int] = {}
-        self.table = np.zeros((1024, len(model.languages)))
+        self.languages = model.languages
+        self.words = WordTable(model.word_log_probabilities, len(model.languages), float)
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         words = LETTERS.findall(text.lower()) if text else []
-        if not words or not self.model.languages:
+        if not words or not self.languages:
             return "und", 0.0
-        total = np.zeros(len(self.model.languages))
-        for word in set(words) - self.rows.keys():
-            if len(self.rows) >= REMEMBERED:
-                total += words.count(word) * np.array(self.model.word_log_probabilities(word))
-                continue
-            if len(self.rows) == len(self.table):
-                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            self.table[len(self.rows)] = self.model.word_log_probabilities(word)
-            self.rows[word] = len(self.rows)
-        seen = [row for row in map(self.rows.get, words) if row is not None]
-        total += self.table[seen].sum(axis=0)
+        total = self.words(words).sum(axis=0)
         share = np.exp(total - total.max())
         best = int(share.argmax())
-        return self.model.languages[best], float(share[best] / share.sum())
+        return self.languages[best], float(share[best] / share.sum())
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -66,7 +66,7 @@ class ChunkEncoder:
 
     def __call__(self, text: str) -> list[Any]:
         chunks = self.chunks(text)
-        new = list(set(chunks) - self.known.keys())
+        new = [chunk for chunk in set(chunks) if chunk not in self.known]
         if not new:
             return list(map(self.known.__getitem__, chunks))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
