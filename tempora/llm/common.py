@@ -35,29 +35,45 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(T.StructType.fromDDL(ddl))
+def arrow_schema(schema: str | T.StructType) -> pa.Schema:
+    return to_arrow_schema(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-class WordTable:
-    """Numbers that describe words, worked out once per distinct word while it is remembered."""
+def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` unsigned 64-bit codes, built from runs of half the length."""
+    if len(codes) < size:
+        return np.zeros(0, np.uint64)
+    hashes, length = (codes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
+    while length < size:
+        step = min(length, size - length)
+        hashes = hashes[:-step] * np.uint64(0xD6E8FEB86659FD93) + hashes[step:]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+        length += step
+    return hashes
+
+
+class WordTable(dict):
+    """Numbers that describe words, worked out once per distinct word while it is remembered.
+
+    The dictionary maps each word to its row in ``values``.
+    """
 
     def __init__(self, describe: Callable[[str], Sequence], width: int, dtype: type, remembered: int = 400_000):
+        super().__init__()
         self.describe, self.remembered = describe, remembered
-        self.rows: dict[str, int] = {}
         self.values = np.zeros((4096, width), dtype)
 
-    def __call__(self, words: list[str]) -> np.ndarray:
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        if row == len(self.values):
+            self.values = np.concatenate([self.values, np.zeros_like(self.values)])
+        self.values[row] = self.describe(word)
+        return row
+
+    def numbers(self, words: list[str]) -> np.ndarray:
         """One row of numbers for each word."""
-        new = [word for word in set(words) if word not in self.rows]
-        if len(self.rows) + len(new) > self.remembered:
-            self.rows.clear()
-            new = list(set(words))
-        if (size := len(self.rows) + len(new)) > len(self.values):
-            grown = np.zeros((2 * size, self.values.shape[1]), self.values.dtype)
-            grown[:len(self.values)] = self.values
-            self.values = grown
-        for word in new:
-            self.values[len(self.rows)] = self.describe(word)
-            self.rows[word] = len(self.rows)
-        return self.values[list(map(self.rows.__getitem__, words))]
+        if len(self) > self.remembered:
+            self.clear()
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.values[rows]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm.common import WordTable, arrow_schema
+from tempora.llm.common import WordTable, arrow_schema, window_hashes
 from tempora.session import table_path
 
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n]+")
@@ -64,7 +64,7 @@ class Templates:
         tokens = TOKEN.findall(text) if text else []
         if not tokens:
             return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        values, kinds = self.tokens(tokens).T
+        values, kinds = self.tokens.numbers(tokens).T
         before = np.concatenate([[STOP], kinds[:-1]])
         kinds = np.where((kinds == NAME) & (before == STOP), WORD, kinds)  # a sentence's first word
         kinds = np.where((kinds == UNIT) & (before != NUMBER), WORD, kinds)
@@ -73,18 +73,6 @@ class Templates:
         return np.where(kinds == WORD, values | np.uint64(IS_WORD), kinds).astype(np.uint64), values
 
 
-def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` codes."""
-    n = len(codes) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    total = np.zeros(n, np.uint64)
-    for i in range(size):
-        total = (total ^ codes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total
-
-
 class Benchmark:
     """Template windows of benchmark items, ready for lookups by hash."""
 

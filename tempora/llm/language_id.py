@@ -138,7 +138,7 @@ class TextScorer:
         words = LETTERS.findall(text.lower()) if text else []
         if not words or not self.languages:
             return "und", 0.0
-        total = self.words(words).sum(axis=0)
+        total = self.words.numbers(words).sum(axis=0)
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
