@@ -152,7 +152,8 @@ def repeated_spans(
     that another of them holds.  Spans are in units and may overlap.
     """
     pieces = stored(docs.mapInArrow(_cut(units, window, gram), PIECES), "pieces")
-    seeds = pieces.groupBy("seed").count().filter("count > 1")
+    # Stored, so that the join reads both sides from shuffles and Spark can split a seed that many texts share.
+    seeds = stored(pieces.groupBy("seed").count().filter("count > 1").select("seed"), "repeated_seeds")
     shared = stored(pieces.join(seeds, "seed", "left_semi"), "shared_pieces")
     distinct = stored(shared.groupBy("seed", "piece").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start", "length", "lead")).alias("at")), "distinct_pieces")
