@@ -65,8 +65,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, base: str, max_tokens: int = 1024) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over ``max_tokens``."""
-    docs = spark.read.parquet(table_path(base, "documents")).select("doc_id", "text")
+    # The length is taken here, so that only the missing texts are shuffled.
+    docs = spark.read.parquet(table_path(base, "documents")).select(
+        "doc_id", "text", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"))
     counted = count_tokens(docs, tok.default_path("byte_bpe_50k.json"), new_run_dir(spark, "token_cache"))
     return counted.select(
-        "doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), "n_tokens",
-        (F.col("n_tokens") > max_tokens).alias("over_limit"))
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit"))
