@@ -75,15 +75,15 @@ def bucket(rule: str, ts: Column) -> Column:
 
 def floor_to_step(ts: Column, step_seconds: int) -> Column:
     """Floor a zone-less timestamp to a multiple of ``step_seconds`` counted from its midnight."""
-    day_start = F.date_trunc("day", ts).cast("timestamp_ntz")
-    secs = F.unix_seconds(ts.cast("timestamp")) - F.unix_seconds(day_start.cast("timestamp"))
+    secs = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts)).cast("int")
     floored = secs - F.pmod(secs, F.lit(step_seconds))
-    return day_start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), floored.cast("decimal(18,6)"))
+    # Dates and zone-less times never pass through the session's time zone.
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), floored.cast("decimal(18,6)"))
 
 
 def hour_of(ts: Column) -> Column:
     """Truncate to the hour, keeping the zone-less type."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return floor_to_step(ts, 3600)
 
 
 def month_end_shift(d: Column) -> Column:
@@ -91,10 +91,6 @@ def month_end_shift(d: Column) -> Column:
     return F.when(d == F.last_day(d), F.last_day(F.add_months(d, 1))).otherwise(F.last_day(d))
 
 
-def months_between_starts(later: Column, earlier: Column) -> Column:
-    return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
-
-
 # Date layouts accepted for monthly text periods, and the pattern that picks each.
 PERIOD_PATTERNS = {
     "relative_year": r"^000(\d)-(\d{1,2})$",  # 000Y-MM means 190Y-MM

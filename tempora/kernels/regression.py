@@ -29,8 +29,12 @@ def lag_design(y: np.ndarray, lags, start: int):
     return X, y[idx]
 
 
-def ar_fit(y: np.ndarray, lags, start: int | None = None):
-    """AR with intercept on the given lags by OLS over rows t >= max(lags) (or ``start``)."""
+def ar_fit(y: np.ndarray, lags, start: int | None = None, least_norm: bool = False):
+    """AR with intercept on the given lags by OLS over rows t >= max(lags) (or ``start``).
+
+    Where the lags are linearly dependent there is no single solution: the
+    result is None, or with ``least_norm`` the solution of least norm.
+    """
     lags = list(lags)
     s = max(lags) if lags else 0
     s = s if start is None else start
@@ -38,6 +42,9 @@ def ar_fit(y: np.ndarray, lags, start: int | None = None):
     if len(t) < X.shape[1] + 1:
         return None
     beta, ssr, _ = ols(X, t)
+    if beta is None and least_norm:
+        beta = np.linalg.lstsq(X, t, rcond=None)[0]
+        ssr = float(np.sum((t - X @ beta) ** 2))
     if beta is None:
         return None
     return {"const": float(beta[0]), "coefs": [float(b) for b in beta[1:]], "lags": lags, "ssr": ssr,
@@ -58,14 +65,19 @@ def ar_predict(history: np.ndarray, model, steps: int) -> np.ndarray:
 def best_subset_ar(y: np.ndarray, max_lag: int = 15):
     """Lag subset of 1..max_lag minimising BIC on the common sample t > max_lag.
 
+    Subsets that leave no residual degree of freedom are not scored, so short
+    series get fewer lags.  A flat series needs none.
+
     Every subset is scored from one centred Gram matrix, solved in batches of
     equal size; ties go to fewer lags, then the lexicographically smaller list.
     """
     n_all = len(y)
     idx = np.arange(max_lag, n_all)
     n = len(idx)
-    if n <= max_lag + 2:
+    if n < 3:
         return None
+    if np.ptp(y) == 0:
+        return []
     L = np.column_stack([y[idx - l] for l in range(1, max_lag + 1)])
     t = y[idx]
     Lc = L - L.mean(axis=0)
@@ -77,7 +89,7 @@ def best_subset_ar(y: np.ndarray, max_lag: int = 15):
     logn = math.log(n)
     if yy > 0:
         best = (n * math.log(yy / n) + logn, 0, ())
-    for k in range(1, max_lag + 1):
+    for k in range(1, min(max_lag, n - 2) + 1):
         subsets = np.array(list(combinations(range(max_lag), k)))
         Gs = G[subsets[:, :, None], subsets[:, None, :]]
         gs = g[subsets]

@@ -26,7 +26,8 @@ def ship_package() -> None:
 
 
 def kernel_partitions(df: DataFrame) -> int:
-    """Partition count for CPU-heavy kernel stages: at least twice the cluster's cores.
+    """Partition count for CPU-heavy kernel stages: at least twice the cluster's cores,
+    and no fewer than other shuffles have.
 
     Kernel inputs are small in bytes but costly per row, so the count is
     set explicitly; adaptive execution would otherwise merge them into a
@@ -34,7 +35,7 @@ def kernel_partitions(df: DataFrame) -> int:
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism * 2, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+    return max(spark.sparkContext.defaultParallelism * 2, shuffle)
 
 
 def per_series(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.calendar import quarter_last_day, quarter_start
 from tempora.session import new_run_dir
+from tempora.sources.ingest import SEEN, upsert
 from tempora.sources.tables import MACRO_MEASURES, current_macro, read_current_macro, read_table
 
 CURRENT_MACRO_CTE = """m AS (
@@ -86,35 +87,24 @@ def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_macro_quarterly(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
-    """Load released indicators into the current quarterly table; invalid quarters are quarantined."""
-    raw = read_table(spark, base, "macro_quarterly")
+    """Load released indicators into the current quarterly table; invalid quarters are quarantined.
+
+    A later call with the same ``out_path`` adds its releases; the latest one of each quarter is current.
+    """
     path = out_path or new_run_dir(spark, "ingest_macro_quarterly")
-    bad = raw.filter(~F.col("quarter").between(1, 4) | F.col("quarter").isNull())
-    bad.withColumn("reason", F.lit("quarter not in 1..4")).write.mode("overwrite").parquet(f"{path}/quarantine")
-    current_macro_table(raw.filter(F.col("quarter").between(1, 4))).write.mode("overwrite").parquet(f"{path}/current")
-    return spark.read.parquet(f"{path}/current")
+    return load_releases(read_table(spark, base, "macro_quarterly"), path)
 
 
-def current_macro_table(valid: DataFrame) -> DataFrame:
-    releases = F.count(F.lit(1)).over(Window.partitionBy("economy", "year", "quarter"))
-    cur = current_macro(valid.withColumn("releases", releases))
-    return cur.select(
+def load_releases(batch: DataFrame, path: str) -> DataFrame:
+    """Upsert a batch of releases into the table under ``path`` and return the current quarters."""
+    valid = F.coalesce(F.col("quarter").between(1, 4), F.lit(False))
+    (batch.filter(~valid).withColumn("reason", F.lit("quarter not in 1..4"))
+     .write.mode("append").parquet(f"{path}/quarantine"))
+    rows = batch.filter(valid).select("economy", "year", "quarter", "released_at", "macro_id", *MACRO_MEASURES)
+    current = upsert(rows, f"{path}/current", ["economy", "year", "quarter"], ["released_at", "macro_id"], "macro_id", "year")
+    return current.select(
         "economy", "year", "quarter", quarter_start(F.col("year"), F.col("quarter")).alias("quarter_start"),
-        *MACRO_MEASURES, "released_at", F.col("releases").cast("bigint"),
-    )
-
-
-def upsert_macro(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a later batch of releases into a current table, keeping the latest release per quarter."""
-    cols = current.columns
-    incoming = current_macro_table(batch.filter(F.col("quarter").between(1, 4)))
-    merged = current.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1)))
-    w = Window.partitionBy("economy", "year", "quarter")
-    merged = merged.withColumn("releases", F.sum("releases").over(w))
-    ranked = merged.withColumn(
-        "_rn", F.row_number().over(w.orderBy(F.col("released_at").desc(), F.col("_src").desc()))
-    )
-    return ranked.filter("_rn = 1").select(*cols)
+        *MACRO_MEASURES, "released_at", F.size(SEEN).cast("bigint").alias("releases"))
 
 
 INGEST_MACRO_QUARTERLY_SQL = f"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.calendar import bucket
+from tempora.session import new_run_dir
+from tempora.sources.ingest import SEEN, upsert
 from tempora.sources.tables import read_current_order_lines, read_table
 
 CALENDAR_RULES = ["W", "MS", "Q", "A"]
@@ -197,3 +199,36 @@ SELECT ship_mode, category, count(*)::BIGINT lines, count_if(ship_date IS NULL):
        count_if(CAST(ship_date AS DATE) < CAST(order_date AS DATE))::BIGINT negative_leads
 FROM cur GROUP BY 1, 2
 """
+
+
+# --- ingest -----------------------------------------------------------------------------------
+
+def ingest_order_lines(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Current version of every valid order line, with the number of its versions.
+
+    A later call with the same ``out_path`` adds its lines to the table, which is partitioned by order month.
+    """
+    return load_order_lines(read_table(spark, base, "order_lines"), out_path or new_run_dir(spark, "ingest_order_lines"))
+
+
+def load_order_lines(batch: DataFrame, path: str) -> DataFrame:
+    """Upsert a batch of lines under ``path``, write the invalid ones to ``quarantine`` and return the others.
+
+    A line without sales, or shipped before its order day, is invalid until a later version mends it.
+    """
+    rows = batch.withColumn("order_month", F.trunc("order_date", "month"))
+    current = upsert(rows, f"{path}/current", ["row_id"], ["loaded_at"], "loaded_at", "order_month")
+    reason = F.when(F.col("sales").isNull(), "no sales").when(
+        F.to_date("ship_date") < F.to_date("order_date"), "shipped before the order")
+    judged = current.withColumn("reason", reason)
+    judged.filter("reason IS NOT NULL").drop(SEEN).write.mode("overwrite").parquet(f"{path}/quarantine")
+    return judged.filter("reason IS NULL").select(
+        *batch.columns, F.to_date("order_date").alias("order_day"), F.size(SEEN).cast("bigint").alias("versions"))
+
+
+INGEST_ORDER_LINES_SQL = """
+WITH v AS (SELECT row_id, count(DISTINCT loaded_at)::BIGINT versions FROM order_lines GROUP BY 1),
+c AS (SELECT DISTINCT * FROM order_lines QUALIFY rank() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1)
+SELECT c.*, order_date::DATE order_day, versions FROM c JOIN v USING (row_id)
+WHERE sales IS NOT NULL AND NOT coalesce(ship_date::DATE < order_date::DATE, false)
+"""

@@ -188,7 +188,7 @@ def ar_subset_fit(spark: SparkSession, base: str, horizon: int = 13) -> DataFram
 
     def kernel(pdf):
         name, months, y = _series(pdf)
-        m = R.ar_fit(y, SUBSET_LAGS) if len(y) >= 30 else None
+        m = R.ar_fit(y, SUBSET_LAGS, least_norm=True) if len(y) >= 30 else None
         if m is None:
             return pd.DataFrame(columns=[S, "step", "month", "yhat", "coefs"])
         f = R.ar_predict(y, m, horizon)
@@ -246,7 +246,7 @@ def ar_order_selection_forecast(spark: SparkSession, base: str, holdout: int = 1
         lags = R.best_subset_ar(train, max_lag)
         if lags is None:
             return pd.DataFrame(columns=cols)
-        m = R.ar_fit(train, lags) if lags else {"const": float(np.mean(train)), "coefs": [], "lags": []}
+        m = R.ar_fit(train, lags, least_norm=True) if lags else {"const": float(np.mean(train)), "coefs": [], "lags": []}
         f = R.ar_predict(train, m, holdout)
         return pd.DataFrame({S: name, "step": np.arange(1, holdout + 1, dtype="int32"), "month": months[-holdout:],
                              "lags": [lags] * holdout, "yhat": f, "actual": y[-holdout:]})
@@ -269,7 +269,7 @@ def ar_model_comparison(spark: SparkSession, base: str, holdout: int = 12, max_l
             if lags is None:
                 rows.append((label, None))
                 continue
-            m = R.ar_fit(train, lags) if lags else {"const": float(np.mean(train)), "coefs": [], "lags": []}
+            m = R.ar_fit(train, lags, least_norm=True) if lags else {"const": float(np.mean(train)), "coefs": [], "lags": []}
             rows.append((label, None if m is None else float(np.mean((test - R.ar_predict(train, m, holdout)) ** 2))))
         out = pd.DataFrame(rows, columns=["model", "mse"])
         out["rank"] = out.sort_values(["mse", "model"]).reset_index().reset_index().set_index("index")["level_0"] + 1
@@ -410,15 +410,15 @@ def pacf_ols(spark: SparkSession, base: str, max_lag: int = 20) -> DataFrame:
     return per_series(read_monthly_grid(spark, base), [S], kernel, "series_name string, lag int, rows_used int, pacf double")
 
 
-def _acf_pacf_flags(w: np.ndarray, nl: int):
+def _acf_pacf_flags(w: np.ndarray, nl: int, z: float = D.Z_975):
     n = len(w)
     r = R.acf_values(w, nl)
     if r is None:
         return None
     prior = np.concatenate([[0.0], np.cumsum(r[1:nl] ** 2)])
-    bound = D.Z_975 * np.sqrt((1 + 2 * prior) / n)
+    bound = z * np.sqrt((1 + 2 * prior) / n)
     pac = R.pacf_durbin_levinson(r, nl)
-    return r[1:], bound, pac, D.Z_975 / math.sqrt(n)
+    return r[1:], bound, pac, z / math.sqrt(n)
 
 
 def order_identification_report(spark: SparkSession, base: str) -> DataFrame:
@@ -431,7 +431,7 @@ def order_identification_report(spark: SparkSession, base: str) -> DataFrame:
         if n < 26:
             return pd.DataFrame(columns=[S, "n", "p", "q", "sp", "sq"])
         nl = min(24, n // 2 - 1)
-        got = _acf_pacf_flags(w, nl)
+        got = _acf_pacf_flags(w, nl, 1.96)
         if got is None:
             return pd.DataFrame([(name, n, 0, 0, 0, 0)], columns=[S, "n", "p", "q", "sp", "sq"])
         r, bound, pac, pb = got

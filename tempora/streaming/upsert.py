@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tempora.session import table_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -51,6 +53,9 @@ def run_available_now(stream: DataFrame, checkpoint: str, handle: Callable[[Data
 
 
 def file_stream(spark: SparkSession, base: str, table: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table in a folder."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{table}.parquet").parquet(base))
+    """Stream the Parquet files of one table, which is a single file or a folder of part files."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    fs, path = _fs(spark, table_path(base, table))
+    if fs.getFileStatus(path).isDirectory():
+        return stream.parquet(table_path(base, table))
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(base)
