@@ -181,3 +181,14 @@ def test_holt_multiplicative_never_worse_than_simple_start():
     assert float(np.sum((y - f) ** 2)) <= float(np.sum((y - simple) ** 2)) + 1e-9
     again, _, _ = SM.holt_multiplicative_path(y, 0.7, 0.1, l0, g0)
     assert np.allclose(again, f)
+
+
+def test_forecast_variances_match_a_dense_gaussian_calculation():
+    """An integrated MA(1) that isn't invertible: condition the joint normal of past and future on the past."""
+    theta, n, h = 2.0, 30, 4
+    v, F, a, P, phi, Rv = A.kalman(_rng().normal(size=n), np.zeros(0), np.array([theta]), keep_state=True)
+    cov = (1 + theta**2) * np.eye(n + h) + theta * (np.eye(n + h, k=1) + np.eye(n + h, k=-1))
+    left = cov[n:, n:] - cov[n:, :n] @ np.linalg.solve(cov[:n, :n], cov[:n, n:])
+    sums = np.tril(np.ones((h, h)))
+    got = A.forecast_variances(P, phi, Rv, np.array([1.0, -1.0]), h)
+    assert np.allclose(got, np.diag(sums @ left @ sums.T), rtol=1e-5)
