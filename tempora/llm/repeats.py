@@ -47,13 +47,30 @@ class Units:
         raise NotImplementedError
 
 
+def leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest of each ``width`` hashes, by their upper 40 bits; the first one wins a tie.
+
+    The lower 24 bits carry the position, so that minima of runs can be joined
+    to those of runs twice as long.  Longer texts are searched run by run.
+    """
+    low = np.uint64((1 << 24) - 1)
+    if len(hashes) > low:
+        runs = np.lib.stride_tricks.sliding_window_view(hashes & ~low, width)
+        return runs.argmin(axis=1) + np.arange(len(runs))
+    least, length = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
+    while length < width:
+        step = min(length, width - length)
+        least = np.minimum(least[:-step], least[step:])
+        length += step
+    return (least & low).astype(np.int64)
+
+
 def anchored_pieces(codes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """(seed, start, length, lead) of each piece; ``lead`` is the anchor's distance from the piece's start."""
     hashes = window_hashes(codes, gram)
     if len(codes) < window:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
-    anchors = np.lib.stride_tricks.sliding_window_view(hashes, window - gram + 1).argmin(axis=1)
-    anchors += np.arange(len(anchors))
+    anchors = leftmost_minima(hashes, window - gram + 1)
     starts = np.flatnonzero(np.diff(anchors, prepend=-1))
     lengths = np.diff(starts, append=len(anchors)) + window - 1
     return hashes[anchors[starts]].view(np.int64), starts, lengths, anchors[starts] - starts

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tempora.llm import repeats
@@ -63,3 +64,10 @@ def test_bytes(spark, monkeypatch, together):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(empty).count() == 0 and remove_repeated_bytes(empty).count() == 0
+
+
+def test_minima_of_runs():
+    hashes = np.random.default_rng(5).integers(0, 9, 300, np.uint64) << np.uint64(30)
+    for width in (1, 2, 7, 64, 169, 300):
+        expected = [i + int(np.argmin(hashes[i:i + width])) for i in range(len(hashes) - width + 1)]
+        assert repeats.leftmost_minima(hashes, width).tolist() == expected
