@@ -31,8 +31,8 @@ PIECES = "seed bigint, piece bigint, key bigint, start int, length int, lead int
 PACKED = "seed bigint, alone boolean, key bigint, start int, lead int, packed binary"
 WINDOWS = "seed bigint, window bigint, alone boolean, key bigint, start int"
 SPANS = "key bigint, start int, stop int"
-#: Different pieces around one anchor that are compared in one place.
-TOGETHER = 2000
+#: Different pieces around one anchor that are compared in one place.  Their index takes up to 25 KB a piece.
+TOGETHER = 8000
 
 
 class Units:
