@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -144,6 +145,17 @@ class TextScorer:
         return self.languages[best], float(share[best] / share.sum())
 
 
+_scorers: dict[str, TextScorer] = {}
+
+
+def scorer(name: str, model: LanguageModel) -> TextScorer:
+    """This worker's scorer of the model with that name; tasks that follow each other share its words."""
+    if name not in _scorers:
+        _scorers.clear()
+        _scorers[name] = TextScorer(model)
+    return _scorers[name]
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the language's share of the probability) to rows with ``doc_id, text``.
 
@@ -151,11 +163,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the first language by name.  Other columns are dropped; repeated rows and
     empty tables need no special care.
     """
-    languages, pieces = model.languages, model.pieces
+    languages, pieces, name = model.languages, model.pieces, uuid.uuid4().hex
     schema = arrow_schema("doc_id bigint, " + PREDICTION)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = TextScorer(LanguageModel(languages, pieces))
+        score = scorer(name, LanguageModel(languages, pieces))
         for batch in batches:
             found = [score(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
