@@ -192,3 +192,30 @@ def test_forecast_variances_match_a_dense_gaussian_calculation():
     sums = np.tril(np.ones((h, h)))
     got = A.forecast_variances(P, phi, Rv, np.array([1.0, -1.0]), h)
     assert np.allclose(got, np.diag(sums @ left @ sums.T), rtol=1e-5)
+
+
+def test_arima_search_is_as_good_as_many_more_starts():
+    rng = _rng()
+    for order in (A.Order(2, 1, 2), A.Order(1, 1, 1, 1, 0, 0)):
+        y = np.cumsum(rng.normal(size=90)) + 3 * np.sin(np.arange(90) * np.pi / 6)
+        assert A.fit(y, order).loglik >= A.fit(y, order, starts=120).loglik - 0.01
+
+
+def test_orders_fitted_side_by_side_equal_single_fits():
+    y = np.cumsum(_rng().normal(size=70))
+    orders = [A.Order(0, 1, 0), A.Order(1, 1, 0), A.Order(2, 1, 1)]
+    for order, fits in zip(orders, A.fit_orders(y, orders, [60, 70])):
+        for fit, n in zip(fits, (60, 70)):
+            assert math.isclose(fit.loglik, A.fit(y[:n], order).loglik, abs_tol=0.01)
+            assert math.isclose(A.next_values(y, [fit])[0], A.forecast(y[:n], fit, 1)[0][0], rel_tol=1e-6)
+
+
+def test_walk_forward_anchors():
+    y = 5 + _rng().normal(size=50)
+    ends = list(range(35, 50))
+    walk = A.fit_orders(y, [A.Order(0, 1, 0)], ends)[0]
+    assert np.allclose(A.next_values(y, walk), y[34:49])
+    mean = A.fit_orders(y, [A.Order(0, 0, 0, mean=True)], ends)[0]
+    assert np.allclose(A.next_values(y, mean), [y[:n].mean() for n in ends])
+    flat = A.fit_orders(np.full(50, 4.7), [A.Order(0, 1, 0)], ends)[0]
+    assert all(f.ok for f in flat) and np.allclose(A.next_values(np.full(50, 4.7), flat), 4.7)
