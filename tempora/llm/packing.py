@@ -8,9 +8,9 @@ packed on their own, so the work is spread and each group fits in memory.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +61,8 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
 def _cut(definition: str, capacity: int, end_id: int):
     schema, end = arrow_schema(PIECES), end_id.to_bytes(4, "little")
 
-    def as_bytes(encoding) -> bytes:
-        return np.array(encoding.ids, "<u4").tobytes()
+    def as_bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)

@@ -11,12 +11,12 @@ from tempora.llm.token_counts import count_tokens
 TEXTS = ["The old bridge,  it's\n\n open. ", "", None, "café 東京   x\x1cy\x85z", "a<|endoftext|> b  <|endoftext|>c", "word " * 5000, "  ", "The old bridge,  it's\n\n open. "]
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.text(st.sampled_from("ab Z'sé́Σ1 \t\n\r\x0b\x1c\x85\xa0 ​,.!<|endoftext|>"), max_size=40))
+@settings(max_examples=400, deadline=None)
+@given(st.text(st.sampled_from("ab Z'sé́İΣ1—_ \t\n\r\x0b\x1c\x85\xa0 ​,.!<|endoftext|>"), max_size=40))
 def test_chunks_give_the_library_tokens(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         definition = tok.read_definition(tok.default_path(name))
-        ids = [i for part in tok.encoder(definition, "list", lambda e: e.ids)(text) for i in part]
+        ids = [i for part in tok.encoder(definition, "list", lambda ids: ids)(text) for i in part]
         assert ids == _library(definition).encode(text, add_special_tokens=False).ids
 
 
