@@ -1,5 +1,7 @@
 """Token counts and packed ids against the tokenizers library, on odd and made-up texts."""
 
+import functools
+
 import numpy as np
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
@@ -11,20 +13,18 @@ from tempora.llm.token_counts import count_tokens
 TEXTS = ["The old bridge,  it's\n\n open. ", "", None, "café 東京   x\x1cy\x85z", "a<|endoftext|> b  <|endoftext|>c", "word " * 5000, "  ", "The old bridge,  it's\n\n open. "]
 
 
+@functools.cache
+def _both(name):
+    definition = tok.read_definition(tok.default_path(name))
+    return tok.encoder(definition, "list", lambda ids: ids), Tokenizer.from_str(definition)
+
+
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.sampled_from("ab Z'sé́İΣ1—_ \t\n\r\x0b\x1c\x85\xa0 ​,.!<|endoftext|>"), max_size=40))
+@given(st.text(st.sampled_from("ab Z'sé́İΣ1—_ \t\n\r\x0b\x1c\x85\xa0 ​,.!<|endoftext|>"), max_size=40))
 def test_chunks_give_the_library_tokens(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        definition = tok.read_definition(tok.default_path(name))
-        ids = [i for part in tok.encoder(definition, "list", lambda ids: ids)(text) for i in part]
-        assert ids == _library(definition).encode(text, add_special_tokens=False).ids
-
-
-_loaded = {}
-
-
-def _library(definition):
-    return _loaded.setdefault(hash(definition), Tokenizer.from_str(definition))
+        encode, library = _both(name)
+        assert [i for part in encode(text) for i in part] == library.encode(text, add_special_tokens=False).ids
 
 
 def test_counts_and_their_cache(spark, tmp_path):
