@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Rule aliases accepted by ``bucket``; newer spellings map to the classic ones.
-RULE_ALIASES = {"ME": "M", "QE": "Q", "YE": "A", "Y": "A", "YS": "AS", "h": "H", "min": "T"}
+RULE_ALIASES = {"ME": "M", "QE": "Q", "YE": "A", "Y": "A", "YS": "AS", "h": "H", "min": "T",
+                "BME": "BM", "BQE": "BQ", "BYE": "BA", "BYS": "BAS"}
 
 
 def day_of(ts: Column | str) -> Column:
@@ -51,6 +52,23 @@ def semi_month_end(d: Column) -> Column:
     return F.when(F.dayofmonth(d) <= 15, F.date_add(F.trunc(d, "month"), 14)).otherwise(F.last_day(d))
 
 
+def last_weekday(d: Column, unit: str, months: int) -> Column:
+    """The earliest day on or after ``d`` that is the last weekday of a month, quarter or year."""
+    def end(day: Column) -> Column:
+        return business_day(F.last_day(F.add_months(F.trunc(day, unit), months - 1)))
+
+    return F.when(d <= end(d), end(d)).otherwise(end(F.add_months(d, months)))
+
+
+def first_weekday(d: Column, unit: str, months: int) -> Column:
+    """The latest day on or before ``d`` that is the first weekday of a month, quarter or year."""
+    def start(day: Column) -> Column:
+        first = F.trunc(day, unit)
+        return F.date_add(first, F.when(weekday0(first) >= 5, 7 - weekday0(first)).otherwise(0))
+
+    return F.when(d >= start(d), start(d)).otherwise(start(F.add_months(d, -months)))
+
+
 def bucket(rule: str, ts: Column) -> Column:
     """Calendar bucket label for a resampling rule (dates for day and coarser rules)."""
     rule = RULE_ALIASES.get(rule, rule)
@@ -65,6 +83,12 @@ def bucket(rule: str, ts: Column) -> Column:
         "A": year_end(d),
         "AS": F.trunc(d, "year"),
         "B": business_day(d),
+        "BM": last_weekday(d, "month", 1),
+        "BQ": last_weekday(d, "quarter", 3),
+        "BA": last_weekday(d, "year", 12),
+        "BMS": first_weekday(d, "month", 1),
+        "BQS": first_weekday(d, "quarter", 3),
+        "BAS": first_weekday(d, "year", 12),
         "SMS": semi_month_start(d),
         "SM": semi_month_end(d),
     }

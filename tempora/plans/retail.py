@@ -59,10 +59,9 @@ FROM b GROUP BY ALL
 """
 
 
-def resample_business_days(spark: SparkSession, base: str) -> DataFrame:
-    """Category sales by business day (weekends on Friday) and by semi-month start."""
+def _sales_by(spark: SparkSession, base: str, rules: list[str]) -> DataFrame:
     lines = read_current_order_lines(spark, base, ["category", "order_date", "sales"])
-    labels = F.array(*[F.struct(F.lit(r).alias("rule"), bucket(r, F.col("order_date")).alias("bucket")) for r in ["B", "SMS"]])
+    labels = F.array(*[F.struct(F.lit(r).alias("rule"), bucket(r, F.col("order_date")).alias("bucket")) for r in rules])
     return (
         lines.select("category", "sales", F.inline(labels))
         .groupBy("category", "rule", "bucket")
@@ -70,6 +69,11 @@ def resample_business_days(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def resample_business_days(spark: SparkSession, base: str) -> DataFrame:
+    """Category sales by business day (weekends on Friday) and by semi-month start."""
+    return _sales_by(spark, base, ["B", "SMS"])
+
+
 RESAMPLE_BUSINESS_DAYS_SQL = """
 WITH cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) rn FROM order_lines) WHERE rn = 1
@@ -84,6 +88,39 @@ SELECT category, rule, bucket, count(*)::BIGINT lines, sum(sales) sales_sum FROM
 """
 
 
+def resample_business_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Category sales by business month, quarter and year, named by their last or first weekday.
+
+    Sales on a weekend after the last weekday count for the next period; those
+    on a weekend before the first weekday count for the period before.
+    """
+    return _sales_by(spark, base, ["BM", "BQ", "BA", "BMS", "BQS", "BAS"])
+
+
+RESAMPLE_BUSINESS_PERIODS_SQL = """
+WITH cur AS (
+  SELECT category, sales, CAST(order_date AS DATE) d
+  FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) rn FROM order_lines) WHERE rn = 1
+), days AS (
+  SELECT CAST(unnest(generate_series(date_trunc('year', min(d)) - INTERVAL 1 YEAR,
+                                     date_trunc('year', max(d)) + INTERVAL 2 YEAR - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) w
+  FROM cur
+), weekdays AS (SELECT w FROM days WHERE isodow(w) < 6),
+marks AS (
+  SELECT unit, min(w) f, max(w) l
+  FROM (SELECT u.unit, w, CASE u.unit WHEN 'M' THEN date_trunc('month', w) WHEN 'Q' THEN date_trunc('quarter', w)
+                          ELSE date_trunc('year', w) END p
+        FROM weekdays, (VALUES ('M'), ('Q'), ('A')) u(unit)) GROUP BY unit, p
+), lab AS (SELECT cur.*, u.unit FROM cur, (VALUES ('M'), ('Q'), ('A')) u(unit)),
+b AS (
+  SELECT category, 'B' || lab.unit rule, l bucket, sales FROM lab ASOF JOIN marks ON lab.unit = marks.unit AND lab.d <= marks.l
+  UNION ALL
+  SELECT category, 'B' || lab.unit || 'S', f, sales FROM lab ASOF JOIN marks ON lab.unit = marks.unit AND lab.d >= marks.f
+)
+SELECT category, rule, bucket, count(*)::BIGINT lines, sum(sales) sales_sum FROM b GROUP BY ALL
+"""
+
+
 def daily_sum_monthly_mean(spark: SparkSession, base: str) -> DataFrame:
     """Mean of zero-filled daily category sales per month.
 

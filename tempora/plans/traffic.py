@@ -212,3 +212,51 @@ def approx_hourly_count_quantiles(spark: SparkSession, base: str, accuracy: int
         F.percentile_approx("vehicle_count", qs, accuracy).alias("vals"), F.count(F.lit(1)).alias("n")
     )
     return agg.select("sensor_id", F.inline(F.arrays_zip(qs.alias("q"), F.col("vals").alias("value"))), "n")
+
+
+#: Turns a median absolute deviation into a standard deviation for normally distributed counts.
+MAD_TO_STD = 1.4826
+
+
+def sensor_incident_report(spark: SparkSession, base: str, deviations: float = 3) -> DataFrame:
+    """Outages of each sensor, and runs of hours with far more or fewer vehicles than usual.
+
+    Usual is the median of the sensor's counts at the same weekday and hour of
+    day; far is over ``deviations`` robust standard deviations from it.  Median
+    and spread come from one shuffle, and normal hours are dropped before runs
+    are formed.
+    """
+    readings = read_traffic(spark, base, ["sensor_id", "reading_ts", "vehicle_count"])
+    hourly = readings.groupBy("sensor_id", hour_of(F.col("reading_ts")).alias("hour")).agg(F.sum("vehicle_count").alias("n"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    dense = densify(hourly, ["sensor_id"], "hour", hour, lambda following: following - hour)
+    alike = Window.partitionBy("sensor_id", F.weekday("hour"), F.hour("hour"))
+    judged = dense.withColumn("off", F.col("n") - F.median("n").over(alike)).withColumn("mad", F.median(F.abs("off")).over(alike))
+    far = (F.col("mad") > 0) & (F.abs("off") > deviations * MAD_TO_STD * F.col("mad"))
+    kind = F.when(F.col("n").isNull(), "silent").when(far, F.when(F.col("off") > 0, "high").otherwise("low"))
+    odd = judged.withColumn("kind", kind).filter("kind IS NOT NULL")
+    # Hours of one run keep their distance to their rank among the hours of that kind.
+    rank = F.row_number().over(Window.partitionBy("sensor_id", "kind").orderBy("hour"))
+    run = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', hour)") - rank
+    return odd.withColumn("run", run).groupBy("sensor_id", "kind", "run").agg(
+        F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"), F.count(F.lit(1)).alias("hours"),
+        F.sum("off").alias("deviation"),
+    ).drop("run")
+
+
+SENSOR_INCIDENT_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM traffic_counts),
+h AS (SELECT sensor_id, date_trunc('hour', reading_ts) hr, sum(vehicle_count)::DOUBLE n FROM r GROUP BY 1, 2),
+sp AS (SELECT sensor_id, unnest(generate_series(min(hr), max(hr), INTERVAL 1 HOUR)) hr FROM h GROUP BY 1),
+d AS (SELECT sp.sensor_id, sp.hr, n, isodow(sp.hr) wd, hour(sp.hr) hd FROM sp LEFT JOIN h USING (sensor_id, hr)),
+m AS (SELECT sensor_id, wd, hd, median(n) med FROM d GROUP BY ALL),
+o AS (SELECT d.*, n - med AS off FROM d JOIN m USING (sensor_id, wd, hd)),
+s AS (SELECT sensor_id, wd, hd, median(abs(off)) mad FROM o GROUP BY ALL),
+k AS (SELECT o.*, CASE WHEN n IS NULL THEN 'silent' WHEN mad > 0 AND off > 3 * 1.4826 * mad THEN 'high'
+                       WHEN mad > 0 AND off < -3 * 1.4826 * mad THEN 'low' ELSE 'normal' END kind
+      FROM o JOIN s USING (sensor_id, wd, hd)),
+c AS (SELECT *, kind IS DISTINCT FROM lag(kind) OVER (PARTITION BY sensor_id ORDER BY hr) starts FROM k),
+g AS (SELECT *, sum(starts::INT) OVER (PARTITION BY sensor_id ORDER BY hr) run FROM c)
+SELECT sensor_id, kind, min(hr) start_hour, max(hr) end_hour, count(*)::BIGINT AS hours, sum(off) deviation
+FROM g WHERE kind <> 'normal' GROUP BY sensor_id, kind, run
+"""
