@@ -31,8 +31,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones; texts without words all stay."""
-    found = similar_documents(docs)
+    """Keep the document with the smallest id of each group of similar ones; texts without words all stay.
+
+    Documents are similar when they share four fifths of their runs of five words.
+    """
+    found = similar_documents(docs, percent=80, size=5)
     first = found.groupBy(F.coalesce("component", "key").alias("component")).agg(F.min(F.struct("doc_id", "key")).alias("one"))
     chosen = first.select(F.col("one.key").alias("_key")).distinct().hint("shuffle_hash")
     kept = docs.withColumn("_key", row_key()).join(chosen, "_key", "left_semi")

@@ -1,0 +1,21 @@
+"""Stages of the corpus pipeline on made-up documents."""
+
+from corpus_pipeline import keep_one_of_similar
+from tempora.llm.jaccard_join import MISSED, ROWS, band_count
+
+
+def test_one_of_two_documents_that_share_four_fifths_stays(spark):
+    words = [f"word{i}" for i in range(194)]
+    close, apart = words[:], words[:]
+    for at in (20, 60, 100, 140):  # each new word changes five of the 190 runs: 170 / 210 are shared
+        close[at] = "new"
+    for at in (20, 50, 80, 110, 140):  # 165 / 215
+        apart[at] = "other"
+    rows = [(i, " ".join(text), "en", "made up", 0) for i, text in enumerate([words, close, apart])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in keep_one_of_similar(spark, docs, "").collect()) == [0, 2]
+
+
+def test_bands_suffice_for_every_similarity():
+    for percent in (50, 80, 85, 100):
+        assert (1 - (percent / 100) ** ROWS) ** band_count(percent) <= MISSED
