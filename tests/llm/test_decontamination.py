@@ -31,3 +31,13 @@ def test_short_overlaps_and_odd_items(spark):
     assert not found(spark, [AROUND.format(phrase)], [(7, ITEM), (8, None), (9, "Too short to tell."), (7, ITEM)])
     assert not found(spark, [AROUND.format(ITEM)], [])
     assert not found(spark, [])
+
+
+def test_short_items_and_lists_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of France?"), (2, "Sort 9 4 7 1 8 2 6 3 5 12 11 10 and 40 30 20."), (3, "Who was Marie Curie?"),
+             (4, "What is the name of the tallest building?"), (5, "")]
+    texts = [f"Question: {text}" for _, text in items[:4]]
+    others = ["What is the capital of Spain?", "Sort 1 2 3 4 5 6 7 8 9 10 11 12 and 13 14 15.", "Who was Marie Antoinette?", "What is the"]
+    rows = found(spark, [AROUND.format(t) for t in texts + others] + ["What is the capital", "of France"], items)
+    assert set(rows) == {(0, 1), (1, 2), (2, 3), (3, 4)}
+    assert all(r.share == 1 and not r.slots_changed for r in rows.values())
