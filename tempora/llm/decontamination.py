@@ -2,8 +2,9 @@
 
 Both sides become templates: numbers, units and names turn into typed slots.
 Windows of template words are matched by hash.  Where windows of an item line
-up with a text, the slots must agree: wherever the item repeats a value, the
-text must repeat its own.
+up with a text, the names must agree: wherever the item repeats a name, the
+text must repeat its own.  Numbers and units may change one by one, since equal
+numbers in a question often stand for different things.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ class Benchmark:
             if not len(item.tokens):
                 continue
             covered = np.zeros(len(item.values), bool)
-            for view in ("plain",):
+            for view in ("plain", "opened"):
                 codes = getattr(item, view)
                 if len(codes) >= WINDOW:
                     starts = np.flatnonzero(np.convolve(codes >= IS_WORD, np.ones(WINDOW, int), "valid") >= LEAST_WORDS)
@@ -165,10 +166,10 @@ class Benchmark:
                     words = same = own.places[words]
                 else:
                     values, others = own.values[words], text.values[words + shift]
-                    slots = getattr(own, view)[words] < IS_WORD
-                    pairs = set(zip(values[slots].tolist(), others[slots].tolist()))
-                    if len(pairs) > len({value for value, _ in pairs}):
-                        continue  # one value of the item stands for several in the text
+                    names = getattr(own, view)[words] == NAME
+                    pairs = set(zip(values[names].tolist(), others[names].tolist()))
+                    if len(pairs) > len({name for name, _ in pairs}):
+                        continue  # one name of the item stands for several in the text
                     same = words[values == others]
                 masks = covered.setdefault((number, item), np.zeros((2, len(own.values)), bool))
                 masks[0, words] = True

@@ -41,3 +41,14 @@ def test_short_items_and_lists_are_found_word_for_word(spark):
     rows = found(spark, [AROUND.format(t) for t in texts + others] + ["What is the capital", "of France"], items)
     assert set(rows) == {(0, 1), (1, 2), (2, 3), (3, 4)}
     assert all(r.share == 1 and not r.slots_changed for r in rows.values())
+
+
+def test_equal_numbers_and_opening_names_may_change(spark):
+    pens = "She puts 2 pens and 2 books into every bag that she packs for the children."
+    ages = "Tom has 5 apples. Anna has 3 more than Tom. Ben has 4 fewer than Anna. Who has most apples?"
+    renamed = ages.replace("Tom", "Kim").replace("Anna", "Lee").replace("Ben", "Joe").replace("5", "8")
+    texts = [pens.replace("2 pens and 2", "3 pens and 4"), renamed]
+    rows = found(spark, texts, [(1, pens), (2, ages)])
+    assert set(rows) == {(0, 1), (1, 2)}
+    assert rows[0, 1].slots_changed and rows[1, 2].slots_changed
+    assert rows[0, 1].share == 1 and rows[1, 2].share > 0.8
