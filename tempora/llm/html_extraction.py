@@ -28,6 +28,8 @@ BLOCKS = frozenset(
     "table tbody td textarea tfoot th thead tr ul".split())
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head iframe math noscript object script style svg template title".split())
+#: Elements that can stand in a page's head; any other one ends it, and so does text.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An open element of the second kind ends where one of the first begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -53,6 +55,8 @@ class PageTree(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden.clear()
         if tag in HIDDEN and tag not in VOID:
             self.hidden.append(tag)
         if self.hidden:
@@ -111,6 +115,8 @@ class PageTree(HTMLParser):
                     return
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if self.hidden:
             return
         node = self.open[-1][1]

@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from tempora.llm.html_extraction import ContentModel, extract_main_text, main_text, train
+from tempora.llm.html_extraction import ContentModel, PageTree, extract_main_text, main_text, train
 from tempora.llm.html_layouts import labelled_pages
 
 STORY = "The council met on Tuesday to discuss the plans for a new bridge. It will open next year."
@@ -41,6 +41,18 @@ def test_unseen_layouts(model, page):
     assert main_text(f"<html><head><title>t</title></head><body>{page.format(STORY)}", model) == f"{STORY}\n{STORY}"
 
 
+@pytest.mark.parametrize("start", ["<p>", "", "<span>", "<svg><title>icon</title></svg><p>"])
+def test_a_head_without_end_tag_ends_where_content_begins(start):
+    head = "<head><meta charset='utf-8'>\n<title>T</title><noscript><img></noscript><script>var a;</script>"
+    runs = PageTree(f"{head}{start}{STORY}").runs
+    assert runs == PageTree(f"{head}</head><body>{start}{STORY}").runs
+    assert "".join(runs[-1][1]) == STORY
+
+
+def test_a_page_without_head_end_and_body_keeps_its_text(model):
+    assert main_text(f"<head><title>T</title><p>{STORY}", model) == STORY
+
+
 def test_references_scripts_and_white_space(model):
     page = "<article><h1>A&amp;B</h1><p>caf&eacute;\n\t  &#8211; <b>now<br>open<script>var p = '</p>';</script></p><!-- no --></article>"
     assert main_text(page, model) == "A&B\ncafé – now open"
