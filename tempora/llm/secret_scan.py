@@ -122,30 +122,29 @@ class SecretModel:
         return tags[::-1]
 
 
-def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis=axis, keepdims=True)
-    return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
-
-
 def expected(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each tag, and summed probability of each move, in sequences (sequence, word, tag) of equal length."""
-    count, length, _ = scores.shape
-    ahead, behind = np.empty_like(scores), np.empty_like(scores)
-    ahead[:, 0] = moves[OUTSIDE] + scores[:, 0]
-    behind[:, -1] = moves[:, OUTSIDE]
-    for i in range(1, length):
-        ahead[:, i] = _log_sum(ahead[:, i - 1, :, None] + moves, 1) + scores[:, i]
+    length, step = scores.shape[1], np.exp(moves)
+    own = np.exp(scores - scores.max(axis=2, keepdims=True))
+    ahead, behind = np.empty_like(own), np.empty_like(own)
+    ahead[:, 0] = step[OUTSIDE] * own[:, 0]
+    behind[:, -1] = step[:, OUTSIDE]
+    for i in range(1, length):  # only ratios matter, so both are rescaled on the way
+        ahead[:, i] = (ahead[:, i - 1] @ step) * own[:, i]
+        ahead[:, i] /= ahead[:, i].max(axis=1, keepdims=True)
         j = length - 1 - i
-        behind[:, j] = _log_sum(moves + (scores[:, j + 1] + behind[:, j + 1])[:, None, :], 2)
-    whole = _log_sum(ahead[:, -1] + behind[:, -1], 1)
-    tags = np.exp(ahead + behind - whole[:, None, None])
-    steps = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None, :] - whole[:, None, None, None]).sum(axis=(0, 1))
+        behind[:, j] = (own[:, j + 1] * behind[:, j + 1]) @ step.T
+        behind[:, j] /= behind[:, j].max(axis=1, keepdims=True)
+    tags = ahead * behind
+    tags /= tags.sum(axis=2, keepdims=True)
+    before, after = ahead[:, :-1].reshape(-1, 3), (own * behind)[:, 1:].reshape(-1, 3)
+    steps = step * ((before / ((before @ step) * after).sum(axis=1, keepdims=True)).T @ after)
     steps[OUTSIDE] += tags[:, 0].sum(axis=0)
     steps[:, OUTSIDE] += tags[:, -1].sum(axis=0)
     return tags, steps
 
 
-def fit(texts: list[tuple[list[str], list[int], list[int]]], length: int = 24, rounds: int = 150, decay: float = 1e-3) -> SecretModel:
+def fit(texts: list[tuple[list[str], list[int], list[int]]], length: int = 24, rounds: int = 100, decay: float = 1e-3) -> SecretModel:
     """Train on (words, tags, text features) by gradient ascent on the tags' likelihood."""
     known: dict[str, list[int]] = {}
     words = [w for ws, _, _ in texts for w in ws]
@@ -153,6 +152,7 @@ def fit(texts: list[tuple[list[str], list[int], list[int]]], length: int = 24, r
     tags = np.array([t for _, ts, _ in texts for t in ts])
     files = np.repeat(np.array([f for _, _, f in texts], np.float32), [len(ws) for ws, _, _ in texts], axis=0)
     seen = np.concatenate([np.roll(shapes, -offset, axis=0) for offset in OFFSETS] + [files], axis=1)
+    seen[:, SHAPES:SHAPES * len(OFFSETS):SHAPES] = 0  # a neighbour's mere presence tells nothing
     count = len(words) // length
     seen, tags = seen[:count * length], tags[:count * length].reshape(count, length)
     tags[:, 0] = np.minimum(tags[:, 0], BEGIN)
@@ -164,8 +164,8 @@ def fit(texts: list[tuple[list[str], list[int], list[int]]], length: int = 24, r
     moves[OUTSIDE, INSIDE] = -1e4  # nothing is inside without a begin
     first, second = np.zeros(weights.size + 9), np.zeros(weights.size + 9)
     for i in range(1, rounds + 1):
-        likely, steps = expected((seen @ weights).reshape(count, length, 3), moves)
-        slope = np.concatenate([(seen.T @ (truth - likely).reshape(-1, 3)).ravel(), (moved - steps).ravel()]) / count
+        likely, steps = expected((seen @ weights.astype(np.float32)).astype(float).reshape(count, length, 3), moves)
+        slope = np.concatenate([(seen.T @ (truth - likely).reshape(-1, 3).astype(np.float32)).ravel(), (moved - steps).ravel()]) / count
         slope -= decay * np.concatenate([weights.ravel(), np.where(moves < -1e3, 0, moves).ravel()])
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         step = 0.2 * (first / (1 - 0.9**i)) / (np.sqrt(second / (1 - 0.99**i)) + 1e-8)
@@ -185,7 +185,7 @@ def labelled_by_patterns(text: str) -> tuple[list[str], list[int], list[int]]:
     return words, tags, file_features(text)
 
 
-def train(docs: DataFrame, docs_used: int = 200, words_used: int = 60_000, examples: int = 2500) -> SecretModel:
+def train(docs: DataFrame, docs_used: int = 200, words_used: int = 20_000, examples: int = 2000) -> SecretModel:
     """Fit on made-up examples among the corpus's words, and on documents that the fixed patterns label.
 
     The bounds keep the fit small at any corpus size: ``docs_used`` documents,
@@ -197,7 +197,7 @@ def train(docs: DataFrame, docs_used: int = 200, words_used: int = 60_000, examp
         words, tags, files = labelled_by_patterns(row["text"])
         if words and held < words_used:
             at = r.randrange(len(words))  # a long text gives one part of it
-            texts.append((words[at:at + 2000], tags[at:at + 2000], files))
+            texts.append((words[at:at + 500], tags[at:at + 500], files))
             held += len(texts[-1][0])
     fillers = sorted({w for words, tags, _ in texts for w, t in zip(words, tags) if t == OUTSIDE})[::7] or HARMLESS
     for _ in range(examples):
