@@ -33,7 +33,7 @@ ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string
 #: Neither tokenizer has tokens that reach from a word into a space or line break after it.
 _CHUNK = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 #: Bytes of text that are encoded together, and distinct chunks that a worker remembers.
-TOGETHER, REMEMBERED = 4_000_000, 400_000
+TOGETHER, REMEMBERED = 1_000_000, 200_000
 _aligners: dict[tuple[str, str], "Aligner"] = {}
 
 
@@ -86,6 +86,7 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
         self.separable = tok.splits_at_spaces(definition) and not any("\n" in p or "▁" in p.lstrip("▁") for p in pieces)
+        self.names = [list(map(str, range(len(known)))) for known in (self.a_bytes, self.b_bytes)]
         self.pair = pair_type(len(self.a_bytes), len(self.b_bytes))
         self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
 
@@ -98,7 +99,7 @@ class Aligner:
             b_ids = [ids[2:] for ids in self.b.encode(["\n" + chunk for chunk in chunks], num_threads=1)]
         else:
             b_ids = self.b.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        size_b, width = len(self.b_bytes), self.pair.itemsize
+        size_b, width, (a_names, b_names) = len(self.b_bytes), self.pair.itemsize, self.names
         for chunk, a, b in zip(chunks, self.a.encode_batch_fast(chunks, add_special_tokens=False), b_ids):
             a, raw = a.ids, chunk.encode()
             a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
@@ -109,7 +110,8 @@ class Aligner:
                 groups = [(0, len(a), 0, len(b))]
             else:
                 groups = leaf_groups(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts))))
-            text = ";".join([f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups])
+            a_text, b_text = [a_names[i] for i in a], [b_names[i] for i in b]
+            text = ";".join([f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}" for i, j, k, m in groups])
             links = [(a[j - 1] * size_b + b[m - 1]).to_bytes(width, "little") for _, j, _, m in groups]
             self.known[chunk] = (len(a), len(b), text, b"".join(links))
 

@@ -1,5 +1,6 @@
 """Secret spans against plain patterns and all tag sequences.  Every credential here is made up for the test."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -77,3 +78,14 @@ def test_held_out_secrets_are_found(spark):
     hits = [bool(found[i]) for i, _, secret in held_out if secret]
     alarms = [bool(found[i]) for i, _, secret in held_out if not secret]
     assert len(found) == len(held_out) and sum(hits) > 0.95 * len(hits) and sum(alarms) < 0.03 * len(alarms)
+
+
+def test_digest_of_all_documents(spark, tmp_path):
+    text = "See apikey: abcdef and AKIA" + "Z9" * 8 + " or " + "0a" * 12
+    rows = [(1, text), (2, None), (3, " ".join(FILLERS))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row for row in ss.document_secrets(spark, str(tmp_path)).collect()}
+    spans = ",".join(f"{ss.KINDS[k]}:{s}:{e}" for s, k, e in _plain(text))
+    assert (found[1].n_assign, found[1].n_access, found[1].n_hex, found[1].base_sha256) == (1, 1, 1, hashlib.sha256(spans.encode()).hexdigest())
+    assert set(spans.split(",")) <= set(found[1].spans.split(","))
+    assert (found[2].spans, found[2].base_sha256) == ("", hashlib.sha256(b"").hexdigest())
