@@ -191,7 +191,9 @@ def train(docs: DataFrame, docs_used: int = 200, words_used: int = 20_000, examp
     The bounds keep the fit small at any corpus size: ``docs_used`` documents,
     taken by hash, up to ``words_used`` words, and ``examples`` made-up texts.
     """
-    rows = docs.filter("text IS NOT NULL").select("text").orderBy(F.xxhash64("text"), "text").limit(docs_used).collect()
+    place, whole = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), 1 << 30
+    some = docs.filter(place <= int(whole * min(1.0, 2 * docs_used / max(docs.count(), 1))))  # few texts reach the driver
+    rows = some.filter("text IS NOT NULL").select("text").orderBy(place, "text").limit(docs_used).collect()
     r, texts, held = random.Random(7), [], 0
     for row in rows:
         words, tags, files = labelled_by_patterns(row["text"])
