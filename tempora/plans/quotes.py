@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.calendar import month_end_shift
+from tempora.operators.reduce import Drawdown, reduce_buckets
 from tempora.operators.spine import densify
 from tempora.session import new_run_dir
 from tempora.sources.tables import latest_per_key, read_quotes_distinct, read_quotes_per_day, read_table
@@ -50,6 +51,30 @@ SELECT sp.ticker, make_date(sp.yr, 12, 31) year_end, first_date, first_close FRO
 """
 
 
+def yearly_drawdown(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker's largest fall from an earlier high within every calendar year; years without closes are empty."""
+    q = read_quotes_per_day(spark, base, ["ticker", "trade_date", "close"]).filter("close > 0 AND NOT isnan(close)")
+    yearly = reduce_buckets(q, ["ticker"], F.year("trade_date"), "trade_date", "close", Drawdown,
+                            "days bigint, drawdown double, peak_date date, trough_date date")
+    dense = densify(yearly, ["ticker"], "bucket", F.lit(1), lambda n: n - 1, fill={"days": F.lit(0)})
+    return dense.select("ticker", F.make_date("bucket", F.lit(12), F.lit(31)).alias("year_end"),
+                        F.col("days").cast("bigint").alias("days"), "drawdown", "peak_date", "trough_date")
+
+
+YEARLY_DRAWDOWN_SQL = f"""
+WITH {CURRENT_QUOTES_CTE},
+c AS (SELECT ticker, year(trade_date) yr, trade_date, close FROM q WHERE close > 0),
+h AS (SELECT *, max(close) OVER (PARTITION BY ticker, yr ORDER BY trade_date) high FROM c),
+f AS (SELECT *, (high - close) / high fall FROM h),
+w AS (SELECT ticker, yr, count(*) AS days, max(fall) drawdown FROM f GROUP BY 1, 2),
+t AS (SELECT ticker, yr, arg_min(high, trade_date) high, min(trade_date) trough_date FROM f JOIN w USING (ticker, yr) WHERE fall = drawdown AND fall > 0 GROUP BY 1, 2),
+p AS (SELECT t.ticker, t.yr, any_value(trough_date) trough_date, min(trade_date) peak_date FROM t JOIN c ON c.ticker = t.ticker AND c.yr = t.yr AND close = high GROUP BY 1, 2),
+sp AS (SELECT ticker, unnest(generate_series(min(yr), max(yr))) yr FROM w GROUP BY 1)
+SELECT ticker, make_date(yr, 12, 31) year_end, coalesce(days, 0)::BIGINT AS days, drawdown, peak_date, trough_date
+FROM sp LEFT JOIN w USING (ticker, yr) LEFT JOIN p USING (ticker, yr)
+"""
+
+
 def describe_series(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max of each ticker's closes."""
     q = read_quotes_per_day(spark, base, ["ticker", "close"])

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.calendar import bucket
-from tempora.session import new_run_dir
+from tempora.operators.ranks import exact_quantiles, numbered
+from tempora.session import new_run_dir, stored
 from tempora.sources.ingest import SEEN, upsert
 from tempora.sources.tables import read_current_order_lines, read_table
 
@@ -238,6 +239,41 @@ FROM cur GROUP BY 1, 2
 """
 
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def order_price_outliers(spark: SparkSession, base: str, reach: float = 1.5, margin: float = 1e-6) -> DataFrame:
+    """Current order lines whose unit price lies far outside their product's quartiles, ranked by absolute sales.
+
+    Neither the quartiles of a best-selling product nor the ranking over all lines needs its rows in one task.
+    """
+    lines = read_current_order_lines(spark, base, ["row_id", "product_id", "sales", "quantity"])
+    priced = stored(lines.filter("sales IS NOT NULL AND quantity <> 0").withColumn("price", F.col("sales") / F.col("quantity")), "prices")
+    fences = exact_quantiles(priced.select("product_id", "price", "row_id"), ["product_id"], "price", QUARTILES)
+    far = F.lit(reach) * (F.col("q3") - F.col("q1"))
+    side = F.when(F.col("price") < F.col("q1") - far - margin, "low").when(F.col("price") > F.col("q3") + far + margin, "high")
+    found = stored(priced.join(fences, "product_id").withColumn("side", side).filter("side IS NOT NULL"), "outliers")
+    return numbered(found, [], [F.abs("sales").desc(), F.col("row_id")]).select(
+        "row_id", "product_id", "side", "price", F.col("median").alias("median_price"), "sales", F.col("row_number").alias("rank"))
+
+
+ORDER_PRICE_OUTLIERS_SQL = """
+WITH cur AS (
+  SELECT row_id, product_id, sales, sales / quantity price
+  FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) rn FROM order_lines)
+  WHERE rn = 1 AND sales IS NOT NULL AND quantity <> 0
+), f AS (
+  SELECT product_id, quantile_cont(price, 0.25) q1, quantile_cont(price, 0.5) median, quantile_cont(price, 0.75) q3 FROM cur GROUP BY 1
+), o AS (
+  SELECT row_id, product_id, CASE WHEN price < q1 - 1.5 * (q3 - q1) - 1e-6 THEN 'low' WHEN price > q3 + 1.5 * (q3 - q1) + 1e-6 THEN 'high' END side,
+         price, median, sales
+  FROM cur JOIN f USING (product_id)
+)
+SELECT row_id, product_id, side, price, median median_price, sales, row_number() OVER (ORDER BY abs(sales) DESC, row_id) AS rank
+FROM o WHERE side IS NOT NULL
+"""
+
+
 # --- ingest -----------------------------------------------------------------------------------
 
 def ingest_order_lines(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:

@@ -9,12 +9,18 @@ only after readings are reduced to one row per sensor and hour or day.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.calendar import floor_to_step, hour_of, weekday0
 from tempora.functions.udfs import t_two_sided_p_udf
+from tempora.kernels.regression import ar_predict
+from tempora.kernels.runner import per_row
+from tempora.operators.lag_regression import lag_products, solve_products
 from tempora.operators.spine import densify
+from tempora.session import stored
 from tempora.sources.tables import read_table, read_traffic
 
 
@@ -260,3 +266,50 @@ g AS (SELECT *, sum(starts::INT) OVER (PARTITION BY sensor_id ORDER BY hr) run F
 SELECT sensor_id, kind, min(hr) start_hour, max(hr) end_hour, count(*)::BIGINT AS hours, sum(off) deviation
 FROM g WHERE kind <> 'normal' GROUP BY sensor_id, kind, run
 """
+
+
+WEEK, WEEK_LAGS = 168, (1, 2, 24, 25, 168, 169)
+
+
+def traffic_week_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Every sensor's hourly counts for the next week, with the error of the same model on the last week.
+
+    Counts are regressed on those of the last hours, the day before and the
+    week before.  Each sensor's sums come from many tasks; only its last two
+    weeks and the sums reach the forecast.
+    """
+    readings = read_traffic(spark, base, ["sensor_id", "reading_ts", "vehicle_count"]).filter("vehicle_count IS NOT NULL")
+    counted = readings.groupBy("sensor_id", hour_of(F.col("reading_ts")).alias("hour")).agg(F.sum("vehicle_count").cast("double").alias("y"))
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    hourly = stored(densify(counted, ["sensor_id"], "hour", an_hour, lambda following: following - an_hour, carry=["y"]), "hourly_counts")
+    sensors = hourly.groupBy("sensor_id").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.count(F.lit(1)).alias("hours"),
+        F.avg("y").alias("centre"), F.stddev_pop("y").alias("spread")).filter(f"hours >= {4 * WEEK} AND spread > 0")
+    series = hourly.join(sensors, "sensor_id").select(
+        "sensor_id", F.expr("timestampdiff(HOUR, first, hour)").alias("at"), "hours", ((F.col("y") - F.col("centre")) / F.col("spread")).alias("y"))
+    series = series.withColumn("held_out", F.col("at") >= F.col("hours") - WEEK)
+    sums = lag_products(series, ["sensor_id"], "at", "y", WEEK_LAGS, by=["held_out"]).groupBy("sensor_id").agg(
+        F.max(F.when(~F.col("held_out"), F.col("products"))).alias("earlier"), F.max(F.when(F.col("held_out"), F.col("products"))).alias("later"))
+    recent = series.filter(F.col("at") >= F.col("hours") - WEEK - max(WEEK_LAGS)).groupBy("sensor_id").agg(
+        F.array_sort(F.collect_list(F.struct("at", "y"))).alias("rows"))
+    packed = sums.join(recent, "sensor_id").join(sensors, "sensor_id").select(
+        "sensor_id", "last", "centre", "spread", "earlier", "later", F.col("rows.y").alias("recent"))
+    found = per_row(packed, _week_forecasts, "sensor_id bigint, last timestamp_ntz, yhat array<double>, rmse double, naive_rmse double")
+    return found.select("sensor_id", "last", "rmse", "naive_rmse", F.posexplode("yhat").alias("at", "yhat")).select(
+        "sensor_id", (F.col("at") + 1).alias("step"), (F.col("last") + F.make_dt_interval(F.lit(0), F.col("at") + 1)).alias("hour"),
+        "yhat", "rmse", "naive_rmse")
+
+
+def _week_forecasts(sensors: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    for s in sensors.itertuples():
+        earlier, recent = np.array(s.earlier), np.array(s.recent)
+        fits = solve_products(earlier), solve_products(earlier + np.array(s.later))
+        if any(fit is None for fit in fits):
+            continue
+        known, held_out = recent[:-WEEK], recent[-WEEK:]
+        tried, following = (ar_predict(history, {"const": fit[0], "coefs": fit[1:], "lags": WEEK_LAGS}, WEEK)
+                            for history, fit in zip((known, recent), fits))
+        rmse, naive = (s.spread * float(np.sqrt(((guess - held_out) ** 2).mean())) for guess in (tried, known[-WEEK:]))
+        out.append((s.sensor_id, s.last, s.centre + s.spread * following, rmse, naive))
+    return pd.DataFrame(out, columns=["sensor_id", "last", "yhat", "rmse", "naive_rmse"])
