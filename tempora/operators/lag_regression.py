@@ -14,23 +14,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_lags(series: DataFrame, keys: Sequence[str], at: str, value: str, lags: Sequence[int], slice_rows: int = 4096) -> DataFrame:
+    """``series`` with columns ``lag_<n>`` that hold the value ``n`` rows before, found slice by slice.
+
+    ``at`` numbers each key's rows without gaps.
+    """
+    size = max(slice_rows, max(lags))
+    own = F.floor(F.col(at) / size)
+    reached = F.when(F.pmod(F.col(at), F.lit(size)) >= size - max(lags), F.array(own, own + 1)).otherwise(F.array(own))
+    order = Window.partitionBy(*keys, "_slice").orderBy(at)
+    lagged = series.select("*", F.explode(reached).alias("_slice")).select(
+        "*", *[F.lag(value, lag).over(order).alias(f"lag_{lag}") for lag in lags])
+    return lagged.filter(F.floor(F.col(at) / size) == F.col("_slice")).drop("_slice")
+
+
 def lag_products(series: DataFrame, keys: Sequence[str], at: str, value: str, lags: Sequence[int],
                  by: Sequence[str] = (), slice_rows: int = 4096) -> DataFrame:
     """One row per ``keys`` and ``by`` with ``rows`` and ``products``, the lower triangle of the columns' cross products.
 
-    The columns are 1, the value at each lag, and the value itself.  ``at``
-    numbers each key's rows without gaps; rows without all lags don't count.
+    The columns are 1, the value at each lag, and the value itself.  Rows without all lags don't count.
     """
-    reach, size = max(lags), max(slice_rows, max(lags))
-    own = F.floor(F.col(at) / size)
-    slices = F.when(F.pmod(F.col(at), F.lit(size)) >= size - reach, F.array(own, own + 1)).otherwise(F.array(own))
-    sliced = series.select(*keys, *by, at, value, F.explode(slices).alias("_slice"))
-    order = Window.partitionBy(*keys, "_slice").orderBy(at)
-    lagged = sliced.select(*keys, *by, "_slice", at, F.lit(1.0).alias("_0"),
-                           *[F.lag(value, lag).over(order).alias(f"_{i}") for i, lag in enumerate(lags, 1)],
-                           F.col(value).alias(f"_{len(lags) + 1}"))
-    complete = lagged.filter((F.floor(F.col(at) / size) == F.col("_slice")) & F.col(f"_{list(lags).index(reach) + 1}").isNotNull())
-    products = [F.sum(F.col(f"_{i}") * F.col(f"_{j}")) for i in range(len(lags) + 2) for j in range(i + 1)]
+    complete = with_lags(series, keys, at, value, lags, slice_rows).filter(F.col(f"lag_{max(lags)}").isNotNull())
+    columns = [F.lit(1.0), *[F.col(f"lag_{lag}") for lag in lags], F.col(value)]
+    products = [F.sum(x * y) for i, x in enumerate(columns) for y in columns[:i + 1]]
     return complete.groupBy(*keys, *by).agg(F.count(F.lit(1)).alias("rows"), F.array(*products).alias("products"))
 
 

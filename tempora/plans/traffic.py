@@ -18,7 +18,8 @@ from tempora.functions.calendar import floor_to_step, hour_of, weekday0
 from tempora.functions.udfs import t_two_sided_p_udf
 from tempora.kernels.regression import ar_predict
 from tempora.kernels.runner import per_row
-from tempora.operators.lag_regression import lag_products, solve_products
+from tempora.operators.lag_regression import lag_products, solve_products, with_lags
+from tempora.operators.recursion import recursion
 from tempora.operators.spine import densify
 from tempora.session import stored
 from tempora.sources.tables import read_table, read_traffic
@@ -268,6 +269,50 @@ FROM g WHERE kind <> 'normal' GROUP BY sensor_id, kind, run
 """
 
 
+def hourly_series(spark: SparkSession, base: str) -> DataFrame:
+    """(sensor_id, hour, y): vehicles per hour from each sensor's first to last count; empty hours take the one before."""
+    readings = read_traffic(spark, base, ["sensor_id", "reading_ts", "vehicle_count"]).filter("vehicle_count IS NOT NULL")
+    counted = readings.groupBy("sensor_id", hour_of(F.col("reading_ts")).alias("hour")).agg(F.sum("vehicle_count").cast("double").alias("y"))
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    dense = densify(counted, ["sensor_id"], "hour", an_hour, lambda following: following - an_hour, carry=["y"])
+    return stored(dense.drop("_inserted"), "hourly_series")
+
+
+HOURS_SINCE_FIRST = "timestampdiff(HOUR, first, hour)"
+
+
+def smoothed_hourly_counts(spark: SparkSession, base: str, span: int = 24) -> DataFrame:
+    """Every sensor's hourly counts with their exponentially weighted mean, worked out in slices of time."""
+    hourly, alpha = hourly_series(spark, base), 2.0 / (span + 1)
+    first = hourly.groupBy("sensor_id").agg(F.min("hour").alias("first"))
+    series = hourly.join(first, "sensor_id").withColumn("at", F.expr(HOURS_SINCE_FIRST))
+    weighted = series.withColumn("part", F.when(F.col("at") == 0, F.col("y")).otherwise(alpha * F.col("y")))
+    return recursion(weighted, ["sensor_id"], "at", "part", 1 - alpha, "smoothed").select("sensor_id", "hour", "y", "smoothed")
+
+
+def hourly_stationarity(spark: SparkSession, base: str) -> DataFrame:
+    """KPSS test of every sensor's hourly counts: whether they keep to one level.
+
+    Running totals and autocovariances come from slices of time, so no task holds a whole series.
+    """
+    hourly = hourly_series(spark, base)
+    sensors = hourly.groupBy("sensor_id").agg(F.min("hour").alias("first"), F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"))
+    sensors = sensors.withColumn("lags", F.floor(12 * F.pow(F.col("n") / 100, 0.25)).cast("int"))
+    series = hourly.join(sensors, "sensor_id").select("sensor_id", F.expr(HOURS_SINCE_FIRST).alias("at"), (F.col("y") - F.col("mean")).alias("e"))
+    totals = recursion(series, ["sensor_id"], "at", "e", 1.0, "total").groupBy("sensor_id").agg(F.sum(F.col("total") ** 2).alias("totals"))
+    most = range(1, (sensors.agg(F.max("lags")).first()[0] or 1) + 1)
+    products = with_lags(series, ["sensor_id"], "at", "e", most).groupBy("sensor_id").agg(
+        F.sum(F.col("e") ** 2).alias("own"), F.array(*[F.coalesce(F.sum(F.col("e") * F.col(f"lag_{j}")), F.lit(0.0)) for j in most]).alias("with_lags"))
+    weighted = F.transform("with_lags", lambda x, i: F.greatest(1 - (i + 1) / (F.col("lags") + 1.0), F.lit(0.0)) * x)
+    variance = (F.col("own") + 2 * F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)) / F.col("n")
+    found = sensors.join(totals, "sensor_id").join(products, "sensor_id").select(
+        "sensor_id", "n", "lags", F.when((F.col("own") > 0) & (F.col("n") >= 3), F.col("totals") / (F.col("n") * F.col("n") * variance)).alias("kpss_stat"))
+    return found.withColumn("stationary", F.col("kpss_stat") < KPSS_LIMIT)
+
+
+#: Value of the KPSS statistic that a stationary series exceeds in 5% of cases.
+KPSS_LIMIT = 0.463
+
 WEEK, WEEK_LAGS = 168, (1, 2, 24, 25, 168, 169)
 
 
@@ -278,15 +323,12 @@ def traffic_week_forecast(spark: SparkSession, base: str) -> DataFrame:
     week before.  Each sensor's sums come from many tasks; only its last two
     weeks and the sums reach the forecast.
     """
-    readings = read_traffic(spark, base, ["sensor_id", "reading_ts", "vehicle_count"]).filter("vehicle_count IS NOT NULL")
-    counted = readings.groupBy("sensor_id", hour_of(F.col("reading_ts")).alias("hour")).agg(F.sum("vehicle_count").cast("double").alias("y"))
-    an_hour = F.expr("INTERVAL 1 HOUR")
-    hourly = stored(densify(counted, ["sensor_id"], "hour", an_hour, lambda following: following - an_hour, carry=["y"]), "hourly_counts")
+    hourly = hourly_series(spark, base)
     sensors = hourly.groupBy("sensor_id").agg(
         F.min("hour").alias("first"), F.max("hour").alias("last"), F.count(F.lit(1)).alias("hours"),
         F.avg("y").alias("centre"), F.stddev_pop("y").alias("spread")).filter(f"hours >= {4 * WEEK} AND spread > 0")
     series = hourly.join(sensors, "sensor_id").select(
-        "sensor_id", F.expr("timestampdiff(HOUR, first, hour)").alias("at"), "hours", ((F.col("y") - F.col("centre")) / F.col("spread")).alias("y"))
+        "sensor_id", F.expr(HOURS_SINCE_FIRST).alias("at"), "hours", ((F.col("y") - F.col("centre")) / F.col("spread")).alias("y"))
     series = series.withColumn("held_out", F.col("at") >= F.col("hours") - WEEK)
     sums = lag_products(series, ["sensor_id"], "at", "y", WEEK_LAGS, by=["held_out"]).groupBy("sensor_id").agg(
         F.max(F.when(~F.col("held_out"), F.col("products"))).alias("earlier"), F.max(F.when(F.col("held_out"), F.col("products"))).alias("later"))
