@@ -98,8 +98,8 @@ def ingest_macro_quarterly(spark: SparkSession, base: str, out_path: str | None
 def load_releases(batch: DataFrame, path: str) -> DataFrame:
     """Upsert a batch of releases into the table under ``path`` and return the current quarters."""
     valid = F.coalesce(F.col("quarter").between(1, 4), F.lit(False))
-    (batch.filter(~valid).withColumn("reason", F.lit("quarter not in 1..4"))
-     .write.mode("append").parquet(f"{path}/quarantine"))
+    wrong = batch.filter(~valid).withColumn("reason", F.lit("quarter not in 1..4"))
+    upsert(wrong, f"{path}/quarantine", ["macro_id"], ["released_at"], "released_at", "year")
     rows = batch.filter(valid).select("economy", "year", "quarter", "released_at", "macro_id", *MACRO_MEASURES)
     current = upsert(rows, f"{path}/current", ["economy", "year", "quarter"], ["released_at", "macro_id"], "macro_id", "year")
     return current.select(

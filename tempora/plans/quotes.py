@@ -306,8 +306,9 @@ def ingest_daily_quotes(spark: SparkSession, base: str, out_path: str | None = N
     """Load raw quotes into the current per-ticker, per-date table and return it as written."""
     raw = read_table(spark, base, "daily_quotes", ["quote_id", "ticker", "exchange", "trade_date", "close", "volume"])
     path = out_path or new_run_dir(spark, "ingest_daily_quotes")
-    write_current_quotes(current_quotes(raw), path)
-    return spark.read.parquet(path).select(
+    current = current_quotes(raw)
+    write_current_quotes(current, path)
+    return spark.read.schema(current.schema).parquet(path).select(
         "quote_id", "ticker", "exchange", "trade_date", "close", "volume", "copies", "prev_trade_date"
     )
 

@@ -497,3 +497,30 @@ def residual_diagnostics(spark: SparkSession, base: str) -> DataFrame:
 
     return per_series(read_monthly_grid(spark, base), [S], kernel,
                       "series_name string, month date, resid double, z double, rank int, qq_theory double")
+
+
+def residual_report(spark: SparkSession, base: str, bins: int = 10, lags: int = 30) -> DataFrame:
+    """Histogram and correlogram of each series' AR(2) residuals, to show whether the model leaves structure behind.
+
+    Histogram rows hold a bin's edges and count of standardised residuals;
+    correlogram rows hold a lag's autocorrelation between its Bartlett limits.
+    """
+
+    def kernel(pdf):
+        name, _, y = _series(pdf)
+        fit = R.ar_fit(y, [1, 2], least_norm=True) if len(y) >= 6 else None
+        rows = []
+        if fit is not None and np.std(fit["resid"], ddof=1) > 1e-9 * np.abs(y).max():
+            e = fit["resid"]
+            z, n = e / np.std(e, ddof=1), len(e)
+            edges = np.linspace(z.min(), z.max(), bins + 1)
+            places = np.clip(np.searchsorted(edges, z + 1e-9, side="right") - 1, 0, bins - 1)  # a value on an edge belongs above it
+            counts = np.bincount(places, minlength=bins)
+            rows += [(name, "histogram", i + 1, edges[i], edges[i + 1], float(counts[i])) for i in range(bins)]
+            r = np.array([e[k:] @ e[:n - k] for k in range(1, min(lags, n - 1) + 1)]) / (e @ e)
+            limits = D.Z_975 * np.sqrt((1 + 2 * np.concatenate([[0], np.cumsum(r**2)[:-1]])) / n)
+            rows += [(name, "correlogram", k, -limit, limit, value) for k, (limit, value) in enumerate(zip(limits, r), 1)]
+        return pd.DataFrame(rows, columns=[S, "part", "position", "low", "high", "value"])
+
+    return per_series(read_monthly_grid(spark, base), [S], kernel,
+                      "series_name string, part string, position int, low double, high double, value double")

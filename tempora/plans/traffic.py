@@ -20,6 +20,7 @@ from tempora.kernels.regression import ar_predict
 from tempora.kernels.runner import per_row
 from tempora.operators.lag_regression import lag_products, solve_products, with_lags
 from tempora.operators.recursion import recursion
+from tempora.operators.sliced_trend import sliced_trend
 from tempora.operators.spine import densify
 from tempora.session import stored
 from tempora.sources.tables import read_table, read_traffic
@@ -310,6 +311,18 @@ def hourly_stationarity(spark: SparkSession, base: str) -> DataFrame:
     return found.withColumn("stationary", F.col("kpss_stat") < KPSS_LIMIT)
 
 
+def hourly_trend(spark: SparkSession, base: str, smoothness: float = 1e6) -> DataFrame:
+    """Split every sensor's hourly counts into a Hodrick-Prescott trend and the cycle around it.
+
+    This smoothness leaves waves of more than about eight days in the trend.
+    """
+    hourly = hourly_series(spark, base)
+    sensors = hourly.groupBy("sensor_id").agg(F.min("hour").alias("first"), F.count(F.lit(1)).alias("rows"))
+    series = hourly.join(sensors, "sensor_id").select("sensor_id", "hour", "y", F.expr(HOURS_SINCE_FIRST).alias("at"), "rows")
+    return sliced_trend(series, ["sensor_id"], "at", "y", "rows", smoothness).select(
+        "sensor_id", "hour", "y", "trend", (F.col("y") - F.col("trend")).alias("cycle"))
+
+
 #: Value of the KPSS statistic that a stationary series exceeds in 5% of cases.
 KPSS_LIMIT = 0.463
 

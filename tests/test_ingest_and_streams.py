@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tempora.functions.calendar import floor_to_step, hour_of
 from tempora.kernels import regression as R
+from tempora.plans.macro import load_releases
+from tempora.plans.quotes import ingest_daily_quotes
 from tempora.plans.retail import load_order_lines
 from tempora.plans.scoring import trend_score_values
+from tempora.sources.tables import MACRO_MEASURES
 from tempora.streaming.jobs import stream_category_daily_sales, stream_hourly_traffic_counts
 
 LINE = "row_id long, category string, order_date timestamp_ntz, ship_date timestamp_ntz, sales double, quantity long, loaded_at timestamp_ntz"
@@ -35,6 +38,23 @@ def test_order_lines_upsert_is_repeatable(spark, tmp_path):
     assert [r.reason for r in spark.read.parquet(f"{path}/quarantine").collect()] == ["no sales"]
 
 
+def test_wrong_quarters_are_quarantined_once(spark, tmp_path):
+    rows = [(1, "A", 2020, 1, day(0)), (2, "A", 2020, 7, day(0)), (3, "A", 2021, None, day(0))]
+    batch = spark.createDataFrame(rows, "macro_id long, economy string, year int, quarter int, released_at timestamp_ntz")
+    batch = batch.selectExpr("*", *[f"CAST(1 AS double) AS {measure}" for measure in MACRO_MEASURES])
+    for _ in range(2):
+        assert load_releases(batch, str(tmp_path)).count() == 1
+        assert {r.macro_id for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {2, 3}
+        assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2
+
+
+def test_tickers_of_digits_stay_text(spark, tmp_path):
+    rows = [(1, "0012", "X", dt.date(2024, 1, 2), 1.0, 5), (2, "0013", "X", dt.date(2024, 1, 2), 1.0, 5)]
+    spark.createDataFrame(rows, "quote_id long, ticker string, exchange string, trade_date date, close double, volume long").write.parquet(
+        str(tmp_path / "daily_quotes.parquet"))
+    assert {r.ticker for r in ingest_daily_quotes(spark, str(tmp_path)).collect()} == {"0012", "0013"}
+
+
 def test_streams_read_folders_in_several_batches(spark, tmp_path):
     table = tmp_path / "order_lines.parquet"
     first = lines(spark, [(1, 0, 2, 5.0, 3), (2, 0, 2, 2.0, 3), (3, 1, None, 4.0, 3)])

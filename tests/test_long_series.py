@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
-from tempora.kernels.filters import ewma_recursive
+from tempora.kernels.filters import ewma_recursive, hp_trend
 from tempora.kernels.regression import kpss_test
 from tempora.operators.recursion import recursion
+from tempora.operators.sliced_trend import sliced_trend
 from tempora.plans import traffic
 
 
@@ -41,3 +42,20 @@ def test_stationarity_of_hourly_counts(spark, hourly):
         expected = kpss_test(hourly[row.sensor_id].to_numpy())
         assert (row.n, row.lags) == (len(hourly[row.sensor_id]), expected["lags"])
         assert row.kpss_stat == pytest.approx(expected["stat"], rel=1e-8) and row.stationary == (expected["p_value"] > 0.05)
+
+
+def test_trend_in_slices_equals_one_solve(spark):
+    r = np.random.default_rng(4)
+    series = {n: r.normal(size=n).cumsum() for n in (1, 2, 3, 5, 19, 20, 21, 22, 23, 100, 137)}
+    rows = [(n, i, float(v), n) for n, y in series.items() for i, v in enumerate(y)]
+    found = sliced_trend(spark.createDataFrame(rows, "k int, at int, y double, n int"), ["k"], "at", "y", "n", 1600.0, slice_rows=20).toPandas()
+    assert len(found) == len(rows)
+    for n, got in found.sort_values("at").groupby("k"):
+        np.testing.assert_allclose(got["trend"], hp_trend(series[n], 1600.0), atol=1e-8)
+
+
+def test_trend_of_hourly_counts(spark, hourly):
+    found = traffic.hourly_trend(spark, data_dir("sf0.1")).toPandas().sort_values("hour")
+    for sensor, rows in found.groupby("sensor_id"):
+        np.testing.assert_allclose(rows["trend"], hp_trend(hourly[sensor].to_numpy(), 1e6), rtol=1e-6)
+        np.testing.assert_allclose(rows["trend"] + rows["cycle"], rows["y"])
