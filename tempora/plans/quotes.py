@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.calendar import month_end_shift
+from tempora.operators.ranks import exact_quantiles
 from tempora.operators.reduce import Drawdown, reduce_buckets
 from tempora.operators.spine import densify
-from tempora.session import new_run_dir
+from tempora.session import new_run_dir, stored
 from tempora.sources.tables import latest_per_key, read_quotes_distinct, read_quotes_per_day, read_table
 
 
@@ -77,15 +78,12 @@ FROM sp LEFT JOIN w USING (ticker, yr) LEFT JOIN p USING (ticker, yr)
 
 def describe_series(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max of each ticker's closes."""
-    q = read_quotes_per_day(spark, base, ["ticker", "close"])
-    agg = q.groupBy("ticker").agg(
+    q = stored(read_quotes_per_day(spark, base, ["ticker", "trade_date", "close"]), "closes")
+    summary = q.groupBy("ticker").agg(
         F.count("close").alias("count"), F.avg("close").alias("mean"), F.stddev_samp("close").alias("std"),
-        F.min("close").alias("min"), F.percentile("close", [0.25, 0.5, 0.75]).alias("_p"), F.max("close").alias("max"),
-    )
-    return agg.select(
-        "ticker", "count", "mean", "std", "min",
-        F.col("_p")[0].alias("p25"), F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p75"), "max",
-    )
+        F.min("close").alias("min"), F.max("close").alias("max"))
+    quartiles = exact_quantiles(q, ["ticker"], "close", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return summary.join(quartiles, "ticker", "left").select("ticker", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 DESCRIBE_SERIES_SQL = f"""

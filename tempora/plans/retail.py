@@ -130,7 +130,7 @@ def daily_sum_monthly_mean(spark: SparkSession, base: str) -> DataFrame:
     The day grid is never materialised: days per month follow from the range.
     """
     lines = read_current_order_lines(spark, base, ["category", "order_date", "sales"])
-    days = lines.select("category", F.to_date("order_date").alias("day"), "sales")
+    days = stored(lines.groupBy("category", F.to_date("order_date").alias("day")).agg(F.sum("sales").alias("sales")), "daily_sales")
     monthly = days.groupBy("category", F.trunc("day", "month").alias("month")).agg(
         F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total"),
     )
