@@ -21,10 +21,18 @@ from tempora.llm.common import WordTable, arrow_schema
 from tempora.llm.tokenizers import default_path
 from tempora.session import table_path
 
-LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 PREDICTION = "lang_pred string, score double"
-#: Longest piece that is tried, and the probability of a character outside the vocabulary.
-LONGEST, UNSEEN = 12, 1e-7
+#: Probability of a character outside the vocabulary.
+UNSEEN = 1e-7
+
+
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters.  Python's word characters also hold numerals such as one half."""
+    runs = _WORDS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [part for run in runs for part in "".join(c if c.isalpha() else " " for c in run).split()]
 
 
 class LanguageModel:
@@ -32,31 +40,35 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
         self.languages, self.pieces = languages, pieces
+        self.longest = max(map(len, pieces), default=1)
+        self.unseen = (UNSEEN,) * len(languages)
+        #: Every piece with its probabilities, and None for what only begins one.
+        self.begun = {piece[:end]: None for piece in pieces for end in range(1, len(piece))} | pieces
 
     def word_log_probabilities(self, word: str) -> list[float]:
         """For each language, the log of the sum over all segmentations of ``word``."""
-        pieces, marked = self.pieces, f"▁{word}"
-        n, k = len(marked), range(len(self.languages))
-        total = [0.0 for _ in k]
-        ahead = [[1.0 for _ in k]] + [[0.0 for _ in k] for _ in range(n)]
+        begun, marked = self.begun, f"▁{word}"
+        n, total = len(marked), [0.0] * len(self.languages)
+        ahead: list[list[float] | None] = [[1.0] * len(self.languages), *[None] * n]  # rows exist only between here and the longest piece
         for i in range(n):
             here = ahead[i]
-            largest = max(here)
-            if largest < 1e-100:  # long words: rescale what is still open, and remember the factor
-                factor = 1e100
-                for row in ahead[i:i + LONGEST]:
-                    row[:] = [x * factor for x in row]
-                total = [t - math.log(factor) for t in total]
+            if max(here) < 1e-100:  # long words: rescale what is still open, and remember the factor
+                ahead[i:i + self.longest] = [row and [x * 1e100 for x in row] for row in ahead[i:i + self.longest]]
+                total = [t - math.log(1e100) for t in total]
                 here = ahead[i]
-            for j in range(i + 1, min(n, i + LONGEST) + 1):
-                p = pieces.get(marked[i:j])
+            ahead[i] = None
+            for j in range(i + 1, n + 1):
+                piece = marked[i:j]
+                p = begun.get(piece)
                 if p is None:
-                    if j > i + 1:
+                    if j == i + 1:
+                        p = self.unseen
+                    elif piece in begun:
                         continue
-                    p = [UNSEEN for _ in k]
+                    else:
+                        break
                 there = ahead[j]
-                for m in k:
-                    there[m] += here[m] * p[m]
+                ahead[j] = [h * q for h, q in zip(here, p)] if there is None else [t + h * q for t, h, q in zip(there, here, p)]
         return [t + math.log(max(x, 1e-300)) for t, x in zip(total, ahead[n])]
 
 
@@ -66,7 +78,7 @@ def read_vocabulary(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST and (p == "▁" or LETTERS.fullmatch(p.removeprefix("▁"))))
+    return sorted(p for p in pieces if p == "▁" or letter_runs(p) == [p.removeprefix("▁")])
 
 
 def fit(word_counts: dict[str, dict[str, int]], vocabulary: list[str], rounds: int = 2) -> LanguageModel:
@@ -75,7 +87,7 @@ def fit(word_counts: dict[str, dict[str, int]], vocabulary: list[str], rounds: i
     It starts from how often each piece occurs anywhere in the words.  Each
     round counts pieces by their posterior share over all segmentations.
     """
-    languages, known = sorted(word_counts), set(vocabulary)
+    languages, known, longest = sorted(word_counts), set(vocabulary), max(map(len, vocabulary))
     tables = []
     for language in languages:
         words, probability = word_counts[language], dict.fromkeys(known, 1.0)
@@ -84,7 +96,7 @@ def fit(word_counts: dict[str, dict[str, int]], vocabulary: list[str], rounds: i
             for word, times in words.items():
                 marked = f"▁{word}"
                 n = len(marked)
-                spans = [(i, j, marked[i:j]) for i in range(n) for j in range(i + 1, min(n, i + LONGEST) + 1)
+                spans = [(i, j, marked[i:j]) for i in range(n) for j in range(i + 1, min(n, i + longest) + 1)
                          if marked[i:j] in known or j == i + 1]
                 if round_ == 0:
                     for _, _, piece in spans:
@@ -107,12 +119,12 @@ def fit(word_counts: dict[str, dict[str, int]], vocabulary: list[str], rounds: i
     return LanguageModel(languages, {p: tuple(t[p] for t in tables) for p in vocabulary})
 
 
-def train(labelled: DataFrame, vocabulary_path: str, docs_per_language: int = 400, words: int = 8000) -> LanguageModel:
+def train(labelled: DataFrame, vocabulary_path: str, docs_per_language: int = 150) -> LanguageModel:
     """Fit on rows (doc_id, text, lang) with a language.
 
-    The bounds keep the fit small at any corpus size: at most
+    The bound keeps the fit small at any corpus size: at most
     ``docs_per_language`` documents of each language, taken by the hash of
-    their id, and their ``words`` most frequent words.
+    their id.  All of their words count.
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
@@ -120,10 +132,8 @@ def train(labelled: DataFrame, vocabulary_path: str, docs_per_language: int = 40
     counts = (labelled.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
               .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
               .groupBy("lang", "word").count())
-    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    rows = counts.withColumn("_n", F.row_number().over(frequent)).filter(F.col("_n") <= words).collect()
     by_language: dict[str, dict[str, int]] = {}
-    for row in rows:
+    for row in counts.collect():
         by_language.setdefault(row["lang"], {})[row["word"]] = row["count"]
     return fit(by_language, read_vocabulary(vocabulary_path))
 
@@ -136,7 +146,7 @@ class TextScorer:
         self.words = WordTable(model.word_log_probabilities, len(model.languages), float)
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        words = LETTERS.findall(text.lower()) if text else []
+        words = letter_runs(text.lower()) if text else []
         if not words or not self.languages:
             return "und", 0.0
         total = self.words.numbers(words).sum(axis=0)

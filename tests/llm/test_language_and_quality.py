@@ -23,9 +23,9 @@ def test_word_probability_sums_all_segmentations():
 def test_languages_of_texts(spark):
     model = fit({"en": {"the": 9, "river": 3, "night": 2}, "fr": {"les": 9, "rivière": 3, "nuit": 2}},
                 ["▁", *"abcdefghijklmnopqrstuvwxyzè", "the", "▁the", "▁les", "ri", "ght", "ui"])
-    rows = [(1, "The night."), (2, "LES nuits"), (3, None), (4, "12 !?"), (5, "the " * 30000)]
+    rows = [(1, "The night."), (2, "LES nuits"), (3, None), (4, "12 !?"), (5, "the " * 30000), (6, "½ ² Ⅷ"), (7, "night" * 20000)]
     found = {r.doc_id: (r.lang_pred, r.score) for r in predict_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
-    assert [found[i][0] for i in range(1, 6)] == ["en", "fr", "und", "und", "en"]
+    assert [found[i][0] for i in range(1, 8)] == ["en", "fr", "und", "und", "en", "und", "en"]
     assert all(0 <= score <= 1 for _, score in found.values())
 
 
