@@ -50,8 +50,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_contaminated(docs, spark.read.parquet(table_path(base, "benchmark"))).select("doc_id").distinct()
-    return docs.join(leaks.hint("shuffle_hash"), "doc_id", "left_anti").select(COLUMNS)
+    keyed = docs.withColumn("_key", row_key())  # ids may be null or repeat
+    found = find_contaminated(keyed.withColumn("doc_id", F.col("_key")), spark.read.parquet(table_path(base, "benchmark")))
+    leaks = found.select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaks.hint("shuffle_hash"), "_key", "left_anti").select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
