@@ -8,16 +8,18 @@ packed on their own, so the work is spread and each group fits in memory.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.llm import tokenizers as tok
 from tempora.llm.common import arrow_schema
+from tempora.llm.word_ids import batch_encoder, in_parts
 from tempora.session import table_path
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
@@ -59,30 +61,23 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
 
 
 def _cut(definition: str, capacity: int, end_id: int):
-    schema, end = arrow_schema(PIECES), end_id.to_bytes(4, "little")
-
-    def as_bytes(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    schema = arrow_schema(PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tok.encoder(definition, "ids", as_bytes)
-        rows: list[tuple] = []
-        held = 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = b"".join(encode(text.as_py() or "")) + end
-                for start in range(0, len(ids), 4 * capacity):
-                    piece = ids[start:start + 4 * capacity]
-                    rows.append((doc_id.as_py(), start // 4, len(piece) // 4, piece, len(ids) // 4))
-                held += len(ids)
-                if held > 8_000_000:
-                    yield batch_of(rows)
-                    rows, held = [], 0
-        if rows:
-            yield batch_of(rows)
+        ids_of = batch_encoder(definition)
+        for part in (part for batch in batches for part in in_parts(batch, "text")):
+            ids, counts = ids_of(pc.fill_null(part["text"], ""))
+            ids = np.insert(ids, np.cumsum(counts), end_id)
+            tokens = counts + 1
+            pieces = -(-tokens // capacity)
+            row = np.repeat(np.arange(len(tokens)), pieces)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
+            length = np.minimum(capacity, tokens[row] - start)
+            ends = np.concatenate([[0], 4 * np.cumsum(length)]).astype(np.int32)
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            columns = [part["doc_id"].take(pa.array(row)), start, length, packed, tokens[row]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], schema=schema)
 
     return cut
 
@@ -130,7 +125,8 @@ def pack_documents(
     """
     definition = tok.read_definition(tokenizer_path)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(definition, capacity, end_id), PIECES)
-    dealt = pieces.repartition(F.xxhash64("doc_id", "start", "ids"))
+    # Sorted, so that a task that runs again after a lost executor deals the same groups.
+    dealt = pieces.repartition(F.xxhash64("doc_id", "start", "ids")).sortWithinPartitions(F.crc32("ids"), "doc_id", "start")
     return dealt.mapInArrow(_pack(capacity, group), PACKED)
 
 

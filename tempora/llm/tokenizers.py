@@ -13,7 +13,7 @@ import os
 import re
 import string
 from collections import ChainMap
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 from typing import Any
@@ -21,9 +21,6 @@ from typing import Any
 #: White space as the tokenizers' own split patterns see it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_WORD = re.compile(f"[^{_SPACE}]+")
-#: ASCII characters at which ``str.split`` cuts, but the tokenizers do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 _MARKS = re.escape(string.punctuation)
 #: A chunk falls in two before the first mark that follows a letter or digit: no token crosses that place.
 _PIECE = re.compile(
@@ -61,19 +58,6 @@ def splits_at_spaces(definition: str) -> bool:
     return first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
 
 
-def lowers_words(definition: str) -> bool:
-    """Whether white space yields no tokens and a word of ASCII letters is read as one piece in lower case."""
-    config = json.loads(definition)
-    steps = (config.get("normalizer") or {}).get("normalizers", [])
-    split = (config.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
-    return ([s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["pattern"] == {"Regex": r"\s+"}
-            and split.get("behavior") == "Removed" and r"|[\p{L}]+|" in split["pattern"].get("Regex", ""))
-
-
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text) if _SEPARATORS.search(text) else text.split()
-
-
 class ChunkEncoder:
     """Maps a text to one value per chunk, such as its token count or its ids.
 
@@ -88,26 +72,17 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.value = value
-        self.chunks, self.pieces, self.plain = (lambda text: [text]), (lambda text: [text]), None
+        self.chunks, self.pieces = (lambda text: [text]), (lambda text: [text])
         if splits_at_spaces(definition):
             self.chunks, self.pieces = _CHUNK.findall, _PIECE.findall
-            if lowers_words(definition):
-                self.chunks = _words
-                bare = {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}
-                self.plain = Tokenizer.from_str(json.dumps(json.loads(definition) | bare))
         self.known: dict[str, Any] = {}
         self.known_pieces: dict[str, Any] = {}
 
-    def _encode(self, tokenizer: Any, pieces: list[str]) -> Iterator[Any]:
-        return (self.value(e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
-
     def _learn(self, chunks: list[str]) -> dict[str, Any]:
         cut = [self.pieces(chunk) for chunk in chunks]
-        new = {piece for pieces in cut for piece in pieces if piece not in self.known_pieces}
-        words = [piece for piece in new if self.plain and piece.isascii() and piece.isalpha()]
-        found = dict(zip(words, self._encode(self.plain, [word.lower() for word in words]))) if words else {}
-        others = [piece for piece in new if piece not in found]
-        found.update(zip(others, self._encode(self.tokenizer, others)))
+        new = list({piece for pieces in cut for piece in pieces if piece not in self.known_pieces})
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        found = {piece: self.value(e.ids) for piece, e in zip(new, encoded)}
         if len(self.known_pieces) + len(found) <= REMEMBERED:
             self.known_pieces.update(found)
         values = ChainMap(found, self.known_pieces)

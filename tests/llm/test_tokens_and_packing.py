@@ -3,12 +3,14 @@
 import functools
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from tempora.llm import tokenizers as tok
 from tempora.llm.packing import pack_documents, pack_lengths
 from tempora.llm.token_counts import count_tokens
+from tempora.llm.word_ids import batch_encoder
 
 TEXTS = ["The old bridge,  it's\n\n open. ", "", None, "café 東京   x\x1cy\x85z", "a<|endoftext|> b  <|endoftext|>c", "word " * 5000, "  ", "The old bridge,  it's\n\n open. "]
 
@@ -27,6 +29,20 @@ def test_chunks_give_the_library_tokens(text):
         assert [i for part in encode(text) for i in part] == library.encode(text, add_special_tokens=False).ids
 
 
+@functools.cache
+def _batches(name):
+    return batch_encoder(tok.read_definition(tok.default_path(name)))
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(st.sampled_from("ab Z'sé́İΣ1—µª_ \t\n\r\x0b\x1c\x85\xa0 \u200b,.!<|endoftext|>"), max_size=40), max_size=4))
+def test_batches_give_the_library_ids(texts):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        ids, counts = _batches(name)(pa.array(texts, pa.string()))
+        expected = [_both(name)[1].encode(text, add_special_tokens=False).ids for text in texts]
+        assert counts.tolist() == list(map(len, expected)) and ids.tolist() == [i for part in expected for i in part]
+
+
 def test_counts_and_their_cache(spark, tmp_path):
     path, cache = tok.default_path("byte_bpe_50k.json"), str(tmp_path / "cache")
     library = Tokenizer.from_file(path)
