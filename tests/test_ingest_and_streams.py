@@ -13,7 +13,8 @@ from tempora.plans.quotes import ingest_daily_quotes
 from tempora.plans.retail import load_order_lines
 from tempora.plans.scoring import trend_score_values
 from tempora.sources.tables import MACRO_MEASURES
-from tempora.streaming.jobs import stream_category_daily_sales, stream_hourly_traffic_counts
+from tempora.streaming import jobs
+from tempora.streaming.jobs import stream_category_daily_sales, stream_hourly_traffic_counts, stream_latest_keyword_interest
 
 LINE = "row_id long, category string, order_date timestamp_ntz, ship_date timestamp_ntz, sales double, quantity long, loaded_at timestamp_ntz"
 
@@ -67,6 +68,42 @@ def test_streams_read_folders_in_several_batches(spark, tmp_path):
     assert got() == {1: (11.0, 2), 2: (5.0, 2)}
 
 
+def test_interrupted_merge_is_done_again(spark, tmp_path, monkeypatch):
+    table, run = str(tmp_path / "order_lines.parquet"), str(tmp_path / "run")
+    got = lambda: {r.order_day.day: (r.sales, r.lines) for r in stream_category_daily_sales(spark, str(tmp_path), run).collect()}
+    lines(spark, [(1, 0, 2, 5.0, 3), (2, 0, 2, 2.0, 3)]).write.parquet(table)
+    assert got() == {1: (7.0, 2)}
+    lines(spark, [(1, 4, None, 6.0, 8)]).write.mode("append").parquet(table)  # the line moves to another day
+
+    def stop_before_result(spark, root, version, empty, read=jobs.read_version):
+        if root.endswith("result"):
+            raise InterruptedError
+        return read(spark, root, version, empty)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(jobs, "read_version", stop_before_result)
+        got()
+    assert got() == {1: (2.0, 1), 5: (6.0, 1)}
+
+
+@pytest.mark.parametrize("job, table, state, rows", [
+    (stream_category_daily_sales, "order_lines", "state", None),
+    (stream_hourly_traffic_counts, "traffic_counts", "ids",
+     "id AS reading_id, 7L AS sensor_id, TIMESTAMP_NTZ '2024-03-01 05:10:00' AS reading_ts, 2L AS vehicle_count, "
+     "TIMESTAMP_NTZ '2024-03-01 06:00:00' AS received_at"),
+    (stream_latest_keyword_interest, "keyword_interest", "obs",
+     "id AS obs_id, 'tea' AS keyword, 'DE' AS geo, DATE '2024-03-04' AS week, 1D AS interest, "
+     "TIMESTAMP_NTZ '2024-03-11 00:00:00' AS fetched_at"),
+])
+def test_state_is_written_once_for_many_batches(spark, tmp_path, job, table, state, rows):
+    made = lines(spark, [(i, 0, 2, 5.0, 3) for i in range(3)]) if rows is None else spark.range(3).selectExpr(*rows.split(", "))
+    made.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    run = tmp_path / "run"
+    assert job(spark, str(tmp_path), str(run)).count() == 1
+    assert len(list((run / "checkpoint/commits").glob("[0-9]*"))) > 1
+    assert len(list((run / state).glob("v=*"))) == 1
+
+
 def test_traffic_stream_counts_repeats_once(spark, tmp_path):
     rows = [(1, 7, day(0, 5), 10, day(0, 6)), (1, 7, day(0, 5), 10, day(0, 6)), (2, 7, day(0, 5), 3, day(2))]
     spark.createDataFrame(rows, "reading_id long, sensor_id long, reading_ts timestamp_ntz, vehicle_count long, received_at timestamp_ntz"
