@@ -219,3 +219,26 @@ def test_walk_forward_anchors():
     assert np.allclose(A.next_values(y, mean), [y[:n].mean() for n in ends])
     flat = A.fit_orders(np.full(50, 4.7), [A.Order(0, 1, 0)], ends)[0]
     assert all(f.ok for f in flat) and np.allclose(A.next_values(np.full(50, 4.7), flat), 4.7)
+
+
+def test_fits_side_by_side_equal_those_alone():
+    r = np.random.default_rng(3)
+    series = [50 + r.normal(size=n).cumsum() for n in (60, 75, 90)]
+    for order in (A.Order(1, 1, 1), A.Order(1, 1, 0, 0, 1, 1)):
+        together = A.fit_each(series, order)
+        forecasts = A.point_forecasts(series, together, 14)
+        for y, f, values in zip(series, together, forecasts):
+            assert math.isclose(f.loglik, A.fit(y, order).loglik, abs_tol=0.01)
+            assert np.allclose(values, A.forecast(y, f, 14)[0])
+
+
+def test_likelihood_from_sums_equals_the_filter():
+    r = np.random.default_rng(5)
+    w = np.repeat(r.normal(size=(90, 1)), 40, axis=1)
+    n_obs = r.integers(70, 91, 40)
+    for order in (A.Order(2, 0, 2), A.Order(1, 0, 1, mean=True), A.Order(1, 0, 1, 1, 0, 1), A.Order(0, 0, 2), A.Order(3, 0, 0)):
+        ar, ma, sar, sma = A._coefficients(r.uniform(-1.0, 1.0, (40, order.n_arma)), order)
+        models = A._expand_rows(ar, sar, 12, -1.0), A._expand_rows(ma, sma, 12, 1.0)
+        quick = A.quick_loglik(w, n_obs, *models, order.mean)
+        assert np.isfinite(quick).mean() > 0.8
+        assert np.allclose(quick, np.where(np.isnan(quick), np.nan, A.rows_loglik(w, n_obs, *models, order.mean)[0]), atol=1e-5, equal_nan=True)
