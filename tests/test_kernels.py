@@ -242,3 +242,24 @@ def test_likelihood_from_sums_equals_the_filter():
         quick = A.quick_loglik(w, n_obs, *models, order.mean)
         assert np.isfinite(quick).mean() > 0.8
         assert np.allclose(quick, np.where(np.isnan(quick), np.nan, A.rows_loglik(w, n_obs, *models, order.mean)[0]), atol=1e-5, equal_nan=True)
+
+
+def test_fits_need_few_evaluations(monkeypatch):
+    evaluated = []
+    quick = A.quick_loglik
+
+    def counted(w, *rest):
+        evaluated.append(w.shape[1])
+        return quick(w, *rest)
+
+    monkeypatch.setattr(A, "quick_loglik", counted)
+    series = [np.cumsum(np.random.default_rng(i).normal(size=120)) for i in range(5)]
+    orders = [A.Order(p, 1, q) for p in range(4) for q in range(4)]
+    fits = A.fit_many([(y, orders, list(range(110, 121))) for y in series], starts=6)
+    assert all(f.ok for job in fits for by_length in job for f in by_length)
+    assert sum(evaluated) < 150 * len(series) * len(orders) * 11
+
+
+def test_singular_systems_do_not_stop_the_others():
+    systems = np.array([np.eye(2), np.zeros((2, 2))])
+    assert np.array_equal(A._solve(systems, np.ones((2, 2, 1)))[:, :, 0], [[1.0, 1.0], [np.nan, np.nan]], equal_nan=True)
