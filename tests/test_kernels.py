@@ -9,6 +9,7 @@ import pandas as pd
 from tempora.functions import distributions as D
 from tempora.kernels import arima as A
 from tempora.kernels import filters, regression as R, smoothing as SM
+from tempora.kernels.optimize import minimise_many
 
 
 def _rng():
@@ -263,3 +264,12 @@ def test_fits_need_few_evaluations(monkeypatch):
 def test_singular_systems_do_not_stop_the_others():
     systems = np.array([np.eye(2), np.zeros((2, 2))])
     assert np.array_equal(A._solve(systems, np.ones((2, 2, 1)))[:, :, 0], [[1.0, 1.0], [np.nan, np.nan]], equal_nan=True)
+
+
+def test_search_ends_where_a_direction_leads_uphill():
+    def bowl(rows, x):
+        return np.sum(x * x, axis=1)
+
+    uphill = -np.eye(2)[None]
+    x, fx = minimise_many(bowl, np.array([[1.0, 2.0]]), inverse=uphill)
+    assert fx[0] <= 5.0
