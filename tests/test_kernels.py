@@ -261,6 +261,39 @@ def test_fits_need_few_evaluations(monkeypatch):
     assert sum(evaluated) < 150 * len(series) * len(orders) * 11
 
 
+def test_seasonal_fits_need_few_evaluations(monkeypatch):
+    evaluated = []
+    quick = A.quick_loglik
+
+    def counted(w, *rest):
+        evaluated.append(w.shape[1])
+        return quick(w, *rest)
+
+    monkeypatch.setattr(A, "quick_loglik", counted)
+    series = [np.cumsum(np.random.default_rng(i).normal(size=120)) for i in range(4)]
+    orders = [A.Order(p, 1, q, 1, 1, 1, 12) for p in range(1, 5) for q in range(1, 5)]
+    fits = A.fit_many([(y, orders, [120]) for y in series], starts=6)
+    assert all(f.ok for job in fits for (f,) in job)
+    assert sum(evaluated) < 250 * len(series) * len(orders)
+
+
+def test_slopes_of_the_likelihood_match_its_differences():
+    rng = np.random.default_rng(3)
+    n_obs = rng.integers(60, 91, 20)
+    w = np.where(np.arange(90)[:, None] < n_obs, rng.normal(size=(90, 20)), 0.0)
+    for order in (A.Order(2, 0, 2), A.Order(1, 0, 0, mean=True), A.Order(0, 0, 2, 0, 0, 1, 4, mean=True), A.Order(3, 0, 1, 2, 0, 1, 12)):
+        ar, ma, sar, sma = A._coefficients(rng.uniform(-0.8, 0.8, (20, order.n_arma)), order)
+        sides = [A._expand_rows(ar, sar, order.s, -1.0), A._expand_rows(ma, sma, order.s, 1.0)]
+        for side, slopes in enumerate(A.quick_loglik(w, n_obs, *sides, order.mean, slopes=True)):
+            for lag in np.flatnonzero(sides[side].any(axis=0)):
+                ends = []
+                for step in (1e-5, -1e-5):
+                    moved = [s.copy() for s in sides]
+                    moved[side][:, lag] += step
+                    ends.append(A.quick_loglik(w, n_obs, *moved, order.mean))
+                assert np.allclose(slopes[lag], (ends[0] - ends[1]) / 2e-5, rtol=1e-4, atol=1e-4)
+
+
 def test_singular_systems_do_not_stop_the_others():
     systems = np.array([np.eye(2), np.zeros((2, 2))])
     assert np.array_equal(A._solve(systems, np.ones((2, 2, 1)))[:, :, 0], [[1.0, 1.0], [np.nan, np.nan]], equal_nan=True)
