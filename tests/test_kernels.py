@@ -277,6 +277,13 @@ def test_seasonal_fits_need_few_evaluations(monkeypatch):
     assert sum(evaluated) < 250 * len(series) * len(orders)
 
 
+def test_orders_fitted_together_end_where_they_end_alone():
+    y = np.cumsum(np.random.default_rng(5).normal(size=110)) + 3 * np.sin(np.arange(110) * np.pi / 6)
+    orders = [A.Order(p, 1, q, 1, 1, 1, 12) for p in range(1, 4) for q in range(1, 4)]
+    for order, (together,) in zip(orders, A.fit_orders(y, orders, [110], starts=6)):
+        assert abs(together.loglik - A.fit(y, order, starts=6).loglik) < 1e-3
+
+
 def test_slopes_of_the_likelihood_match_its_differences():
     rng = np.random.default_rng(3)
     n_obs = rng.integers(60, 91, 20)
